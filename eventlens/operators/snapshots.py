@@ -1,0 +1,73 @@
+"""Versioned snapshot tables for upserts, without an external table format.
+
+A snapshot table is a folder of numbered versions (``version=000001`` ...);
+each version is a complete Parquet copy of the table, committed when Spark
+writes its ``_SUCCESS`` marker.  An upsert reads the newest committed
+version, combines it with the incoming rows and writes the next version, so
+a run that stops half-way leaves no visible change and is simply redone.
+
+Streaming jobs pass their micro-batch id as the version: a batch that is
+replayed after a restart finds its version committed and is skipped, which
+makes the ``foreachBatch`` sink idempotent.
+"""
+
+from __future__ import annotations
+
+import re
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"version=(\d+)$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, jpath, jvm
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers of the table that carry a commit marker."""
+    fs, jpath, jvm = _fs(spark, table_dir)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for status in fs.listStatus(jpath):
+        m = _VERSION.search(status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/version={version:06d}"
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest committed version, or None when the table has none."""
+    versions = committed_versions(spark, table_dir)
+    if not versions:
+        return None
+    return spark.read.parquet(version_path(table_dir, versions[-1]))
+
+
+def upsert(spark: SparkSession, table_dir: str, incoming: DataFrame,
+           combine: Callable[[DataFrame], DataFrame], version: int | None = None) -> int:
+    """Combine the current snapshot with ``incoming`` and commit a new version.
+
+    ``combine`` receives the union of the current rows and the incoming rows
+    (same schema) and returns the new table.  With an explicit ``version``
+    (a stream's batch id plus one) an already committed version is skipped.
+    Returns the committed version number.
+    """
+    versions = committed_versions(spark, table_dir)
+    latest = versions[-1] if versions else 0
+    if version is not None and version <= latest:
+        return latest
+    target = version if version is not None else latest + 1
+    current = read_current(spark, table_dir)
+    rows = incoming if current is None else current.unionByName(incoming)
+    combine(rows).write.mode("overwrite").parquet(version_path(table_dir, target))
+    return target
