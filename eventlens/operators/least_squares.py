@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions import distributions as dist
-from eventlens.session import ship_package
+from eventlens.session import materialize, ship_package
 
 INTERCEPT = "const"
 LEVERAGE_ONE_TOL = 1e-10
@@ -538,7 +538,9 @@ class Fit:
         ship_package(self.spark)
         key_fields = [self.rows.schema[k] for k in spec.keys]
         self._key_fields = [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        self.moments = moments(self.rows, spec)
+        # One row per group: pinned by a checkpoint so that the solve, the
+        # residual pass and the summary reuse it instead of re-planning it.
+        self.moments = materialize(moments(self.rows, spec))
         # what the per-group Python steps need: names and options, no Columns
         self._lite = FitSpec(target="_y", features=tuple(_x(j) for j in range(spec.p)),
                              names=spec.names, keys=spec.keys, intercept=spec.intercept,
@@ -553,21 +555,14 @@ class Fit:
         """One row per fitted group: means, particular slopes, generalised
         inverse and final coefficients (columns ``s_*``)."""
         if self._solution is None:
-            spec = self._lite
-            schema = _solution_schema(self._key_fields, spec.p)
-
-            def solve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-                for pdf in batches:
-                    recs = []
-                    for mom in pdf.to_dict("records"):
-                        s = _solve(mom, spec)
-                        if s is not None:
-                            recs.append(_solution_record(spec.keys, mom, s))
-                    yield pd.DataFrame.from_records(recs, columns=schema.fieldNames())
-
-            self._solution = self.moments.mapInPandas(solve_batches, schema)
+            self._solution = materialize(solve_moments(self.moments, self._lite, self._key_fields))
         return self._solution
 
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (holding the keys and the feature columns) with the
+        group's ``fitted`` value; rows of groups without a fit are dropped."""
+        return predict(self.solution, rows, self.spec)
+
     def _with_solution(self, rows: DataFrame) -> tuple[DataFrame, callable]:
         """Attach each row's group solution: a join on the keys, or literals
         for a single global fit (the one solution row is a few numbers)."""
@@ -679,6 +674,36 @@ class Fit:
         return durbin_watson(self.residual_rows(), list(self.spec.keys), list(order_by), bucket)
 
 
+def solve_moments(moments_df: DataFrame, spec: FitSpec, key_fields: list) -> DataFrame:
+    """Solve every group of a moments table (as built by :func:`moments`,
+    or by any job that produces the same columns) inside Spark tasks."""
+    ship_package(moments_df.sparkSession)
+    schema = _solution_schema(key_fields, spec.p)
+
+    def solve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            recs = []
+            for mom in pdf.to_dict("records"):
+                s = _solve(mom, spec)
+                if s is not None:
+                    recs.append(_solution_record(spec.keys, mom, s))
+            yield pd.DataFrame.from_records(recs, columns=schema.fieldNames())
+
+    return moments_df.mapInPandas(solve_batches, schema)
+
+
+def predict(solution: DataFrame, rows: DataFrame, spec: FitSpec, out: str = "fitted") -> DataFrame:
+    """Fitted values from a solution table: ``b_0 + sum_j b_j x_j`` with the
+    group's final coefficients; ``rows`` must hold the keys and features."""
+    p = spec.p
+    coefs = solution.select(*spec.keys, *[F.col(f"s_b{t}") for t in range(p + 1)])
+    joined = rows.join(coefs, list(spec.keys), "inner")
+    fitted = F.col("s_b0")
+    for j, f in enumerate(spec.features):
+        fitted = fitted + F.col(f"s_b{j + 1}") * _as_col(f).cast("double")
+    return joined.withColumn(out, fitted).drop(*[f"s_b{t}" for t in range(p + 1)])
+
+
 def fit(df: DataFrame, target: str, features: Sequence, names: Sequence[str] | None = None,
         keys: Sequence[str] = (), intercept: str = "add", covariance: str = "classical",
         min_norm: str = "full", null_if_rank_deficient: bool = False,
