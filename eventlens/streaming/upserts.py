@@ -1,0 +1,108 @@
+"""Partition-scoped upserts for ``foreachBatch`` sinks.
+
+A micro-batch touches a few days (or months) of a table.  Its upsert reads
+only those partitions of the state table, combines them with the batch,
+pins the combined rows with a reliable checkpoint (so the write does not
+read the path it replaces) and overwrites exactly those partitions with
+dynamic partition overwrite.
+
+Every combine used here is idempotent -- the latest version of a key, the
+distinct reports of a day, a recomputation from state -- so a batch that is
+replayed after a restart (its offsets not yet committed) leaves the same
+table.
+"""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens.session import materialize
+
+TOMBSTONE = "_tombstone"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a committed Parquet table exists at ``path``."""
+    return _exists(spark, path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # Dynamic partition overwrite commits partitions without a root marker,
+    # so any partition folder means the table exists.
+    if not fs.exists(jpath):
+        return False
+    return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(jpath)) \
+        or fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+
+def read_state(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The state table, or an empty frame of ``schema`` before the first batch."""
+    if _exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def _overwrite(df: DataFrame, path: str, part_col: str) -> None:
+    """Overwrite only the partitions present in ``df`` (dynamic mode)."""
+    conf = df.sparkSession.conf
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(key, "static")
+    conf.set(key, "dynamic")
+    try:
+        df.write.mode("overwrite").partitionBy(part_col).parquet(path)
+    finally:
+        conf.set(key, before)
+
+
+def touched_values(batch: DataFrame, part_col: str) -> list:
+    """Distinct partition values of a batch (bounded by its calendar span)."""
+    return [r[0] for r in batch.select(part_col).distinct().collect()]
+
+
+def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, part_col: str,
+                      combine: Callable[[DataFrame], DataFrame]) -> list:
+    """Rewrite the partitions of ``path`` that ``batch`` touches with
+    ``combine(existing rows of those partitions UNION batch)``; returns the
+    rewritten partition values."""
+    touched = touched_values(batch, part_col)
+    if not touched:
+        return []
+    existing = read_state(spark, path, batch.schema).where(F.col(part_col).isin(touched))
+    _overwrite(materialize(combine(existing.unionByName(batch))), path, part_col)
+    return touched
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, part_col: str,
+                       touched: list) -> None:
+    """Replace the ``touched`` partitions of ``path`` with ``rows``.
+
+    A touched partition for which ``rows`` holds nothing gets one tombstone
+    row (all data columns null, ``_tombstone`` true), so the stale contents
+    are overwritten; readers drop tombstones with :func:`live_rows`.
+    """
+    if not touched:
+        return
+    spark_rows = rows.withColumn(TOMBSTONE, F.lit(False))
+    marks = spark.createDataFrame([(v,) for v in touched], rows.select(part_col).schema)
+    present = spark_rows.select(part_col).distinct()
+    empty = marks.join(present, part_col, "left_anti")
+    fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != part_col]
+    tombs = empty.select(*fill, part_col).withColumn(TOMBSTONE, F.lit(True)).select(*spark_rows.columns)
+    _overwrite(materialize(spark_rows.unionByName(tombs)), path, part_col)
+
+
+def live_rows(df: DataFrame) -> DataFrame:
+    """Rows of a replaced-partition table without tombstones."""
+    return df.where(~F.col(TOMBSTONE)).drop(TOMBSTONE) if TOMBSTONE in df.columns else df
+
+
+def overwrite_partitions(df: DataFrame, path: str, part_col: str) -> None:
+    """Replace, whole, every partition of ``path`` that ``df`` holds rows for,
+    leaving the other partitions as they are."""
+    _overwrite(df, path, part_col)
