@@ -540,7 +540,9 @@ class Fit:
         self._key_fields = [T.StructField(f.name, f.dataType, True) for f in key_fields]
         # One row per group: pinned by a checkpoint so that the solve, the
         # residual pass and the summary reuse it instead of re-planning it.
-        self.moments = materialize(moments(self.rows, spec))
+        # A single global fit collects its one moments row instead.
+        self.moments = materialize(moments(self.rows, spec)) if spec.keys else moments(self.rows, spec)
+        self._global_row = None
         # what the per-group Python steps need: names and options, no Columns
         self._lite = FitSpec(target="_y", features=tuple(_x(j) for j in range(spec.p)),
                              names=spec.names, keys=spec.keys, intercept=spec.intercept,
@@ -555,9 +557,26 @@ class Fit:
         """One row per fitted group: means, particular slopes, generalised
         inverse and final coefficients (columns ``s_*``)."""
         if self._solution is None:
-            self._solution = materialize(solve_moments(self.moments, self._lite, self._key_fields))
+            if self.spec.keys:
+                self._solution = materialize(solve_moments(self.moments, self._lite, self._key_fields))
+            else:
+                schema = _solution_schema([], self.spec.p)
+                rec = self._global_solution()
+                self._solution = self.spark.createDataFrame([rec] if rec else [], schema)
         return self._solution
 
+    def _global_moments(self) -> dict | None:
+        """The single moments row of a global fit (a few dozen numbers)."""
+        if self._global_row is None:
+            rows = self.moments.collect()
+            self._global_row = rows[0].asDict() if rows else {}
+        return self._global_row or None
+
+    def _global_solution(self) -> dict | None:
+        mom = self._global_moments()
+        s = None if mom is None else _solve(mom, self._lite)
+        return None if s is None else _plain(_solution_record((), mom, s))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` (holding the keys and the feature columns) with the
         group's ``fitted`` value; rows of groups without a fit are dropped."""
@@ -569,10 +588,9 @@ class Fit:
         if self.spec.keys:
             joined = rows.join(self.solution, list(self.spec.keys), "inner")
             return joined, lambda name: F.col(name)
-        sol = self.solution.collect()
-        if not sol:
+        rec = self._global_solution()
+        if not rec:
             return rows.where(F.lit(False)), lambda name: F.lit(None).cast("double")
-        rec = sol[0].asDict()
         return rows, lambda name: F.lit(rec[name])
 
     # -- residual rows ------------------------------------------------------
@@ -627,11 +645,11 @@ class Fit:
             if not spec.keys:
                 # A single global fit: both aggregates are one row of a few
                 # numbers, so the summary is computed where they arrive.
-                mom_rows = self.moments.collect()
+                mom = self._global_moments()
                 res_rows = res.collect()
                 recs = []
-                if mom_rows and res_rows:
-                    out = _summarise(mom_rows[0].asDict(), res_rows[0].asDict(), spec)
+                if mom and res_rows:
+                    out = _summarise(mom, res_rows[0].asDict(), spec)
                     if out is not None:
                         recs.append(out)
                 self._summary = self.spark.createDataFrame(recs, schema)

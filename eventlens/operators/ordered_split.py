@@ -8,7 +8,7 @@ training row -- by histogram refinement:
 * every order column is mapped to a long that is monotone in it (days for
   dates, time-zone-free microseconds for timestamps without zone);
 * per column, a few aggregate passes count rows per value bucket between the
-  current bounds (``groupBy(bucket).count()``, at most ``BUCKETS`` rows to
+  current bounds (``groupBy(bucket).count()``, at most ``BUCKETS`` (65,536) rows to
   the driver) and narrow the bounds to the bucket that holds the target rank;
   filters on the bounds are pushed into the Parquet scan;
 * once a column's value is pinned, the search continues on the next column
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKETS = 4096
+BUCKETS = 65536
 
 
 def ntz_micros(c: Column) -> Column:

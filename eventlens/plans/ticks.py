@@ -75,6 +75,11 @@ def tick_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned_ticks(read_table(spark, tables_dir, "ticks"))
 
 
+def tick_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks set aside because their valid version has no usable price."""
+    return quarantined_ticks(read_table(spark, tables_dir, "ticks"))
+
+
 def write_tick_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the cleaned ticks and the quarantined ticks (with reasons).
 
