@@ -558,7 +558,8 @@ class Fit:
         inverse and final coefficients (columns ``s_*``)."""
         if self._solution is None:
             if self.spec.keys:
-                self._solution = materialize(solve_moments(self.moments, self._lite, self._key_fields))
+                # one row per group, reused by the residual pass and the summary
+                self._solution = solve_moments(self.moments, self._lite, self._key_fields).cache()
             else:
                 schema = _solution_schema([], self.spec.p)
                 rec = self._global_solution()
