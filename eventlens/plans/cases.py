@@ -153,7 +153,7 @@ SELECT m.area_id, raw.n_reports, count(*) AS n_area_days,
 FROM m JOIN raw USING (area_id) GROUP BY m.area_id, raw.n_reports, raw.n_late
 """
 
-_ORACLE = {
+RESULT_SQL = {
     "case_report_merge": "CASE_REPORT_MERGE_SQL",
     "monthly_case_counts": "MONTHLY_CASE_COUNTS_SQL",
     "event_indicator": "EVENT_INDICATOR_SQL",

@@ -145,7 +145,7 @@ SELECT indicator AS raw_indicator, {NORMALISED_INDICATOR_SQL} AS normalised,
 FROM macro_releases GROUP BY indicator
 """
 
-_ORACLE = {
+RESULT_SQL = {
     "macro_vintage_merge": "MACRO_VINTAGE_MERGE_SQL",
     "macro_lag2_changes": "MACRO_LAG2_CHANGES_SQL",
     "indicator_name_audit": "INDICATOR_NAME_AUDIT_SQL",

@@ -247,7 +247,7 @@ def tick_split_sizes(spark: SparkSession, tables_dir: str, test_size: float = 0.
 
 
 # ---------------------------------------------------------------------------
-# reference SQL (DuckDB dialect) for the jobs above, used by the tests
+# SQL statements (DuckDB dialect) of what the jobs above return, used by the tests
 
 CLEANED_TICKS_SQL = """
 WITH ranked AS (
@@ -351,7 +351,7 @@ __all__ = [
     "monthly_from_daily", "write_tick_tables", "write_daily_table", "write_split", "event_flag",
 ]
 
-_ORACLE = {
+RESULT_SQL = {
     "tick_cleaning": "CLEANED_TICKS_SQL",
     "daily_closes": "DAILY_CLOSES_SQL",
     "daily_returns": "DAILY_RETURNS_SQL",

@@ -1,0 +1,44 @@
+"""Partition-scoped upserts used by the streaming sinks."""
+
+import datetime as dt
+
+from eventlens.plans import cases
+from eventlens.streaming import jobs
+from eventlens.streaming.upserts import live_rows, replace_partitions
+
+
+def test_replace_partitions_tombstones_empty_partitions(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, dt.date(2020, 1, 1)), (2, dt.date(2020, 2, 1))], "v int, m date")
+    replace_partitions(spark, path, rows, "m", [dt.date(2020, 1, 1), dt.date(2020, 2, 1)])
+    # February is recomputed and comes out empty: its old row must go
+    replace_partitions(spark, path, rows.where("v = 1"), "m", [dt.date(2020, 2, 1)])
+    got = sorted(r.v for r in live_rows(spark.read.parquet(path)).collect())
+    assert got == [1]
+
+
+def test_case_upserts_match_batch_merge_in_any_order(spark, small, tmp_path):
+    from conftest import frames_equal
+    from eventlens.sources import read_table
+    reports = read_table(spark, small, "case_reports")
+    late, early = reports.randomSplit([0.3, 0.7], seed=11)
+    state = str(tmp_path / "state")
+    for batch in (late, early, late):
+        jobs.upsert_cases(spark, batch, state)
+    frames_equal(jobs.case_table(spark, state).toPandas(), cases.case_report_merge(spark, small).toPandas())
+
+
+def test_tick_upserts_match_batch_cleaning(spark, small, tmp_path):
+    from conftest import frames_equal
+    from pyspark.sql import functions as F
+
+    from eventlens.plans import ticks
+    from eventlens.sources import read_table
+    raw = read_table(spark, small, "ticks")
+    cut = raw.approxQuantile("tick_id", [0.5], 0.0)[0]
+    state = str(tmp_path / "ticks")
+    # newer half first: corrections may arrive before the ticks they replace
+    jobs.upsert_ticks(spark, raw.where(F.col("tick_id") > cut), state)
+    jobs.upsert_ticks(spark, raw.where(F.col("tick_id") <= cut), state)
+    frames_equal(jobs.cleaned_tick_table(spark, state).toPandas(), ticks.tick_cleaning(spark, small).toPandas())
+    frames_equal(jobs.daily_table(spark, state).toPandas(), ticks.daily_closes(spark, small).toPandas())

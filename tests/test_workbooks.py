@@ -159,7 +159,8 @@ def test_baseline_model_matches_numpy(spark, tables):
 def test_event_dummy_model_with_flag_constant_in_train(spark, tables):
     got = wm.event_dummy_model(spark, tables).where("file_id = 1").toPandas().set_index("term")
     # the training months end before the event window, so the flag is all zero
-    assert got.loc["COVID", "coef"] == 0.0 and np.isnan(got.loc["COVID", "t"]) or got.loc["COVID", "t"] is None
+    assert got.loc["COVID", "coef"] == 0.0
+    assert got.loc["COVID", "t"] is None or np.isnan(got.loc["COVID", "t"])
 
 
 def test_event_dummy_robust_matches_numpy(spark, tables):
