@@ -14,11 +14,13 @@ State tables under a job's state folder:
   ``ts``; a tick arriving days late lands in its own month;
 * ``daily``   -- daily bars, recomputed from ``ticks`` for the months a batch
   touched;
+* ``monthly`` -- month-end closes and returns, recomputed for the touched
+  months and the months after them;
 * ``case_reports`` / ``cases`` -- distinct reports and the latest report per
   area-day, partitioned by month of the report date;
 * ``releases`` / ``macro`` -- distinct releases and the latest vintage per
   area, indicator and month, partitioned by month;
-* ``panel``   -- the monthly panel rebuilt from the small daily, macro and case
+* ``panel``   -- the monthly panel rebuilt from the small monthly, macro and case
   tables after each batch, so a late tick or a revision reaches every panel
   row it affects, lagged features included.
 """
@@ -96,9 +98,36 @@ def upsert_ticks(spark: SparkSession, batch: DataFrame, state_dir: str) -> list:
         daily = tick_plans.daily_bars(tick_plans.cleaned_ticks(versions.drop("month")))
         replace_partitions(spark, f"{state_dir}/daily", daily.withColumn("month", month_start("trade_date")),
                            "month", months)
+        refresh_monthly(spark, state_dir, months)
     return months
 
 
+def _shift_months(months: list, k: int) -> list:
+    out = []
+    for m in months:
+        y, mo = divmod(m.year * 12 + m.month - 1 + k, 12)
+        out.append(m.replace(year=y, month=mo + 1, day=1))
+    return out
+
+
+def refresh_monthly(spark: SparkSession, state_dir: str, months: list) -> None:
+    """Recompute the monthly closes and returns of the touched months and of
+    the months after them (whose return starts from a touched month's close),
+    from the daily bars of those months and the months before them."""
+    affected = sorted(set(months) | set(_shift_months(months, 1)))
+    needed = sorted(set(affected) | set(_shift_months(affected, -1)))
+    daily = (live_rows(spark.read.parquet(f"{state_dir}/daily"))
+             .where(F.col("month").isin(needed) & F.col("instrument_id").isNotNull()).drop("month"))
+    monthly = tick_plans.monthly_from_daily(daily).where(F.col("period").isin(affected))
+    replace_partitions(spark, f"{state_dir}/monthly", monthly, "period", affected)
+
+
+def monthly_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The maintained monthly closes and returns per instrument."""
+    return live_rows(spark.read.parquet(f"{state_dir}/monthly")).where(F.col("instrument_id").isNotNull()) \
+        .select("instrument_id", "period", "month_close", "ret", "avg_close", "n_days")
+
+
 def tick_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,
                 files_per_batch: int = 1, available_now: bool = True):
     """Start the tick cleaning stream, which also maintains the daily bars."""
@@ -197,17 +226,19 @@ _PANEL_LOCK = threading.Lock()
 
 
 def refresh_panel(spark: SparkSession, state_dir: str, areas: DataFrame, markets: DataFrame) -> None:
-    """Rebuild the panel from the maintained daily, macro and case tables.
+    """Rebuild the panel from the maintained monthly, macro and case tables.
 
-    These are one row per instrument-day, area-indicator-month and area-day,
-    so the rebuild never touches raw ticks; the panel is written partitioned
-    by market.
+    These are one row per instrument-month, area-indicator-month and
+    area-day, so the rebuild touches neither ticks nor daily bars; only the
+    markets' main indexes and the benchmark are read from the monthly table.
+    The panel is written partitioned by market.
     """
     from eventlens.streaming.upserts import table_exists
-    if not all(table_exists(spark, f"{state_dir}/{name}") for name in ("daily", "macro", "cases")):
+    if not all(table_exists(spark, f"{state_dir}/{name}") for name in ("monthly", "macro", "cases")):
         return
     with _PANEL_LOCK:
-        monthly = tick_plans.monthly_from_daily(daily_table(spark, state_dir))
+        index_ids = [r[0] for r in markets.select("market_id").collect()] + [tick_plans.BENCHMARK_INSTRUMENT]
+        monthly = monthly_table(spark, state_dir).where(F.col("instrument_id").isin(index_ids))
         areas_macro = macro_plans.market_changes(macro_table(spark, state_dir), areas)
         cases = case_plans.market_month_cases(case_table(spark, state_dir), areas)
         panel = panel_plans.assemble_panel(monthly, areas_macro, cases, markets)
