@@ -669,6 +669,15 @@ class Fit:
             self._summary = both.mapInPandas(summarise_batches, schema)
         return self._summary
 
+    def pin_summary(self) -> "Fit":
+        """Compute the summary now and keep it in the checkpoint folder.
+
+        The summary is one row per group; pinning it lets several reports
+        (and concurrently submitted fits) reuse it without rerunning the
+        residual pass."""
+        self._summary = materialize(self.summary)
+        return self
+
     def coefficients(self, statistic_name: str = "statistic") -> DataFrame:
         """One row per group and term: position, term, coef, std_err, the test
         statistic, two-sided p-value and 95% interval."""

@@ -26,7 +26,7 @@ from eventlens.functions import event_flag, in_window, log_count
 from eventlens.operators.least_squares import fit
 from eventlens.sources import read_table
 from eventlens.sources import workbooks as wb
-from eventlens.session import materialize
+from eventlens.session import checkpoint_dir, materialize, ship_package
 
 WINDOW = (_dt.date(2020, 3, 1), _dt.date(2021, 12, 31))
 EVENT_BASE = [*wb.LAG2_FEATURES]
@@ -334,13 +334,30 @@ def _fitted_specs(spark: SparkSession, tables_dir: str):
     return cells, accepted_panel(cells), [a for a in specs if a.covariance in ("classical", "hc3")]
 
 
+def fit_analyses(panel: DataFrame, analyses: list[Analysis]) -> list:
+    """Fit every analysis over ``panel``, the fits submitted together.
+
+    The analyses are independent.  Each fit runs its passes (moments,
+    solve, residual sums) as eager Spark jobs and pins its summary, one row
+    per workbook.  Submitting them from a small pool of driver threads lets
+    the scheduler run their stages side by side instead of one after
+    another; the work itself stays in Spark tasks."""
+    from concurrent.futures import ThreadPoolExecutor
+    if not analyses:
+        return []
+    spark = panel.sparkSession
+    ship_package(spark)
+    checkpoint_dir(spark)
+    with ThreadPoolExecutor(max_workers=min(len(analyses), 8)) as pool:
+        return list(pool.map(lambda a: analysis_fit(panel, a).pin_summary(), analyses))
+
+
 def model_spec_runner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every configured analysis on every matching workbook, one combined
     coefficient table with the statistic and its distribution."""
     cells, panel, specs = _fitted_specs(spark, tables_dir)
     parts = []
-    for a in specs:
-        f = analysis_fit(panel, a)
+    for a, f in zip(specs, fit_analyses(panel, specs)):
         coefs = _term_positions(cells, a, f.coefficients("statistic"))
         dist = "t" if a.covariance == "classical" else "normal"
         parts.append(coefs.select(F.lit(a.spec_id).cast("long").alias("spec_id"), "file_id", "position",
@@ -361,8 +378,8 @@ def workbook_fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per configured analysis and workbook: the fit statistics block."""
     cells, panel, specs = _fitted_specs(spark, tables_dir)
     parts = []
-    for a in specs:
-        s = analysis_fit(panel, a).summary
+    for a, f in zip(specs, fit_analyses(panel, specs)):
+        s = f.summary
         robust = a.covariance == "hc3"
         parts.append(s.select(
             F.lit(a.spec_id).cast("long").alias("spec_id"), "file_id", "n", "df_model", "df_resid",
@@ -378,8 +395,7 @@ def workbook_residual_diagnostics(spark: SparkSession, tables_dir: str) -> DataF
     residual normality statistics."""
     cells, panel, specs = _fitted_specs(spark, tables_dir)
     parts = []
-    for a in specs:
-        f = analysis_fit(panel, a)
+    for a, f in zip(specs, fit_analyses(panel, specs)):
         dw = f.durbin_watson(["source_row"]).select("file_id", F.col("dw").alias("durbin_watson"))
         s = f.summary.select("file_id", "skewness", "kurtosis", "jarque_bera", "jb_p_value",
                              "omnibus", "omnibus_p_value")
