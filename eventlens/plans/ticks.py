@@ -22,6 +22,10 @@ from eventlens.operators.ordered_split import find_cut, label_split
 from eventlens.sources import read_table
 
 TICK_COLUMNS = ["tick_id", "instrument_id", "ts", "price", "size", "venue", "received_at"]
+# Columns of a tick version besides its key and arrival time.
+TICK_PAYLOAD = ("instrument_id", "ts", "price", "size", "venue")
+# What the daily bars read from a cleaned tick.
+BAR_COLUMNS = ["tick_id", "instrument_id", "ts", "price", "size"]
 BENCHMARK_INSTRUMENT = 41
 
 
@@ -29,18 +33,20 @@ BENCHMARK_INSTRUMENT = 41
 # cleaning
 
 
-def latest_versions(ticks: DataFrame) -> DataFrame:
+def latest_versions(ticks: DataFrame, payload: tuple = TICK_PAYLOAD) -> DataFrame:
     """The valid version of every tick: its row with the latest ``received_at``.
 
-    Rows equal in (``tick_id``, ``received_at``) are copies, so the maximum
-    of a struct led by ``received_at`` picks one deterministic row.
+    Each column is taken with ``max_by(column, received_at)``.  Rows equal
+    in (``tick_id``, ``received_at``) are copies, so every column comes from
+    the same row whichever copy wins.  With numeric payload columns the
+    aggregation buffers are fixed-width and Spark plans a hash aggregate
+    (partial, then final) instead of sorting every tick.  Only the
+    ``payload`` columns travel through the shuffle, so a caller that needs
+    fewer columns (the daily bars need no venue) shuffles fewer bytes.
     """
-    latest = F.max(F.struct(
-        F.col("received_at"), F.col("instrument_id"), F.col("ts"), F.col("price"),
-        F.col("size"), F.col("venue"))).alias("v")
-    return (ticks.groupBy("tick_id").agg(latest)
-            .select("tick_id", "v.instrument_id", "v.ts", "v.price", "v.size", "v.venue",
-                    "v.received_at"))
+    arrival = F.col("received_at")
+    return (ticks.groupBy("tick_id")
+            .agg(*[F.max_by(c, arrival).alias(c) for c in payload], F.max(arrival).alias("received_at")))
 
 
 def price_problem(price) -> F.Column:
@@ -50,19 +56,19 @@ def price_problem(price) -> F.Column:
             .when(price <= 0, "non_positive_price"))
 
 
-def clean_and_quarantine(ticks: DataFrame) -> DataFrame:
+def clean_and_quarantine(ticks: DataFrame, payload: tuple = TICK_PAYLOAD) -> DataFrame:
     """Valid versions with the venue normalised and a ``reason`` column that
     is null for usable ticks."""
-    valid = latest_versions(ticks)
-    return valid.select(
-        "tick_id", "instrument_id", "ts", "price", "size",
-        F.upper(strip_ws("venue")).alias("venue"), "received_at",
-        price_problem(F.col("price")).alias("reason"))
+    valid = latest_versions(ticks, payload)
+    cols = [F.upper(strip_ws("venue")).alias("venue") if c == "venue" else F.col(c) for c in payload]
+    return valid.select("tick_id", *cols, "received_at", price_problem(F.col("price")).alias("reason"))
 
 
-def cleaned_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per tick whose valid version has a usable price."""
-    return clean_and_quarantine(ticks).where(F.col("reason").isNull()).select(*TICK_COLUMNS)
+def cleaned_ticks(ticks: DataFrame, columns: list = TICK_COLUMNS) -> DataFrame:
+    """One row per tick whose valid version has a usable price, with
+    ``columns`` (all tick columns by default)."""
+    payload = tuple(c for c in TICK_PAYLOAD if c in columns or c == "price")
+    return clean_and_quarantine(ticks, payload).where(F.col("reason").isNull()).select(*columns)
 
 
 def quarantined_ticks(ticks: DataFrame) -> DataFrame:
@@ -111,7 +117,7 @@ def daily_bars(clean: DataFrame) -> DataFrame:
 
 def daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily OHLC, tick count and volume per instrument from cleaned ticks."""
-    return daily_bars(cleaned_ticks(read_table(spark, tables_dir, "ticks")))
+    return daily_bars(cleaned_ticks(read_table(spark, tables_dir, "ticks"), BAR_COLUMNS))
 
 
 def write_daily_table(daily: DataFrame, out_dir: str) -> None:
