@@ -5,9 +5,9 @@ The feed holds trade prints and index values.  Rows arrive in arrival order
 correction: a later row with the same ``tick_id``.  The valid version of a
 tick is its latest arrival.
 
-Scale notes: cleaning is one shuffle on ``tick_id`` with a partial
-(map-side) ``max`` of a struct, so resends and corrections collapse before
-the shuffle.  Daily bars group on (instrument, day) with partial aggregation,
+Scale notes: cleaning is one shuffle on ``tick_id`` with partial
+(map-side) ``max_by`` aggregates, so resends and corrections collapse before
+the shuffle, and the bars read and shuffle only the columns they use.  Daily bars group on (instrument, day) with partial aggregation,
 so a hot instrument costs one row per day and map task after the map side;
 every later job runs on the daily table, one row per instrument and day.
 """
