@@ -206,3 +206,28 @@ def test_holdout_scores(spark, tables):
     pred = np.column_stack([np.ones(12), X[48:]]) @ beta
     r2 = 1 - np.sum((y[48:] - pred) ** 2) / np.sum((y[48:] - y[48:].mean()) ** 2)
     assert got[(1, "test")].r2 == pytest.approx(r2, rel=1e-9) and got[(1, "train")].n_rows == 48
+
+
+def test_fit_statistics_match_numpy(spark, tables):
+    d, X, avg, cs, ds, y = event_panel(2)
+    flag = np.array([1.0 if dt.date(2020, 3, 1) <= x <= dt.date(2021, 12, 31) else 0.0 for x in d])
+    Xd, beta, e = _ols(np.column_stack([X, flag]), y)
+    n, r = Xd.shape
+    ssr, sst = e @ e, ((y - y.mean()) ** 2).sum()
+    r2 = 1 - ssr / sst
+    llf = -n / 2 * (math.log(2 * math.pi) + math.log(ssr / n) + 1)
+    B = np.linalg.inv(Xd.T @ Xd)
+    h = np.einsum("ij,jk,ik->i", Xd, B, Xd)
+    cov = B @ (Xd.T * (e ** 2 / (1 - h) ** 2)) @ Xd @ B
+    wald = beta[1:] @ np.linalg.solve(cov[1:, 1:], beta[1:]) / (r - 1)
+    got = wm.workbook_fit_statistics(spark, tables).where("spec_id = 4 AND file_id = 2").toPandas()
+    assert len(got) == 1
+    row = got.iloc[0]
+    assert row.n == n and row.df_model == r - 1 and row.df_resid == n - r
+    assert row.r2 == pytest.approx(r2, rel=1e-9)
+    assert row.adj_r2 == pytest.approx(1 - (1 - r2) * (n - 1) / (n - r), rel=1e-9)
+    assert row.log_likelihood == pytest.approx(llf, rel=1e-9)
+    assert row.aic == pytest.approx(-2 * llf + 2 * r, rel=1e-9)
+    assert row.bic == pytest.approx(-2 * llf + r * math.log(n), rel=1e-9)
+    assert row.f_stat == pytest.approx(wald, rel=1e-7)
+    assert row.covariance == "hc3"
