@@ -63,14 +63,21 @@ def headers(cells: DataFrame) -> DataFrame:
             .select("file_id", "col_index", strip_ws("value").alias("header")))
 
 
+def header_summary(cells: DataFrame) -> DataFrame:
+    """Per file with a header row: header count, distinct header count and
+    the set of headers.  Reads only the header cells (a pushed-down filter
+    on sheet and row index)."""
+    return headers(cells).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_headers"),
+        F.count_distinct("header").alias("n_distinct"),
+        F.collect_set("header").alias("header_set"))
+
+
 def files(cells: DataFrame) -> DataFrame:
     """One row per file: name, kind, whether a header repeats after
     trimming, and the set of headers."""
     names = cells.groupBy("file_id").agg(F.min("file_name").alias("file_name"))
-    h = headers(cells).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_headers"),
-        F.count_distinct("header").alias("n_distinct"),
-        F.collect_set("header").alias("header_set"))
+    h = header_summary(cells)
     return (names.join(h, "file_id", "left")
             .select("file_id", "file_name", workbook_kind("file_name").alias("kind"),
                     (F.coalesce(F.col("n_headers"), F.lit(0)) > F.coalesce(F.col("n_distinct"), F.lit(0)))
@@ -173,13 +180,13 @@ def accepted_rows(cells: DataFrame, kind: str | None = None) -> DataFrame:
 def feature_order(cells: DataFrame, exclude=(DATE, TARGET)) -> DataFrame:
     """Per file, every header except the excluded ones, numbered from 1 in
     sheet order.  Files with a repeated header, or lacking an excluded
-    header, give no rows."""
+    header, give no rows.  Only header cells are read."""
     h = headers(cells)
-    f = files(cells)
     has_all = F.lit(True)
     for name in exclude:
         has_all = has_all & F.array_contains("header_set", name)
-    ok = f.where(~F.col("duplicate_header") & has_all).select("file_id")
+    repeated = F.col("n_headers") > F.col("n_distinct")
+    ok = header_summary(cells).where(~repeated & has_all).select("file_id")
     from pyspark.sql import Window
     w = Window.partitionBy("file_id").orderBy("col_index")
     return (h.join(ok, "file_id", "left_semi").where(~F.col("header").isin(*exclude))
