@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.session import materialize
+from eventlens.llm.staging import stage
 from eventlens.sources.tables import read_table
 
 MAX_LOSS = 0.05
@@ -107,7 +107,7 @@ def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     Null and empty texts have no words and fail. Null strata form one stratum. Labels that are null, or name no
     document, are not used; without usable labels only the base rules apply.
     """
-    measured = materialize(measure(docs.select(
+    measured = stage(measure(docs.select(
         F.col(id_column).alias("_id"), F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias("stratum"), F.col(text_column).alias("_source")),
         F.col("_source")).drop("_source"))
     good = measured.join(labels.where("quality = 1").select(F.col("doc_id").alias("_id")).distinct(), "_id", "left_semi")
