@@ -201,6 +201,12 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The document of smallest id of each group of near duplicates, with all its columns. Rows with a null id stay."""
+    copies = group_near_duplicates(docs, id_column, text_column).where("not kept").select(id_column)
+    return docs.join(copies, id_column, "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of each document, and whether it is the one kept of its group."""
     return group_near_duplicates(read_table(spark, tables_dir, "documents"))

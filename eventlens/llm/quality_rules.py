@@ -121,6 +121,12 @@ def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
         base_failed.alias("base_failed"), (~base_failed & (F.size(exceeded) == 0)).alias("kept"), exceeded.alias("failed_rules"))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns. Rows with a null id stay."""
+    rejected = judge(docs, labels, id_column, text_column, stratum_column).where("not kept").select(id_column)
+    return docs.join(rejected, id_column, "left_anti").select(docs.columns)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents the quality rules keep, with the counts they rest on."""
     return judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

@@ -25,56 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import text_arrays as ta
+from eventlens.llm.repeats import covered_symbols, repeated_spans
 from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
 
 WINDOW = 13
 GRAM = 4
 
-#: A span of ``n`` passages that begin at word ``first`` is kept as first << 32 | n << 1 | differs.
-DIFFERS = 1
 
-
-def spans_of(column: pa.Array, block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word, number and "differs" mark of the spans listed for the rows of a block."""
-    lists = column.slice(block.first_row, len(block))
-    row = np.repeat(np.arange(len(block)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-    code = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    return row, code >> 32, (code & 0xFFFFFFFF) >> 1, code & DIFFERS
-
-
-def _seeds(window: int, gram: int):
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
-            for block in ta.text_blocks(batch.column("text")):
-                begins, ends, firsts = ta.find_words(block, ta.BLANKS)
-                hasher = ta.RunHasher(ta.hash_words(block, begins, ends))
-                run, run_end, anchor = ta.anchor_runs(hasher, firsts, window, gram)
-                row = np.searchsorted(firsts, run, side="right") - 1
-                around = hasher(run, run_end + (window - 1)) >> np.uint64(33)
-                yield pa.record_batch({
-                    "anchor": ta.signed(anchor), "id": ids[block.first_row + row],
-                    "around": around.astype(np.int32), "span": (run - firsts[row]) << 32 | (run_end - run) << 1})
-    return seeds
-
-
-def _passages(window: int):
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
-            for block in ta.text_blocks(batch.column("text")):
-                begins, ends, firsts = ta.find_words(block, ta.BLANKS)
-                words = ta.hash_words(block, begins, ends)
-                row, first, n, differs = spans_of(batch.column("spans"), block)
-                row, first, n = row[differs > 0], first[differs > 0], n[differs > 0]
-                place = np.repeat(firsts[row] + first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                row = np.repeat(row, n)
-                second = ta.RunHasher(ta.mixed(words)).windows(window)[place] >> np.uint64(33)
-                yield pa.record_batch({
-                    "passage": ta.signed(ta.RunHasher(words).windows(window)[place]), "second": second.astype(np.int32),
-                    "id": ids[block.first_row + row], "span": (place - firsts[row]) << 32 | 2})
-    return passages
+def _words(block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
+    begins, ends, firsts = ta.find_words(block, ta.BLANKS)
+    return ta.hash_words(block, begins, ends), firsts
 
 
 def _cut(window: int):
@@ -82,16 +43,12 @@ def _cut(window: int):
         for batch in batches:
             for block in ta.text_blocks(batch.column("text")):
                 begins, ends, firsts = ta.find_words(block, ta.BLANKS)
-                gone = np.zeros(len(begins), bool)
-                for name in ("spans", "singles"):
-                    row, first, n, differs = spans_of(batch.column(name), block)
-                    first = (firsts[row] + first)[differs == 0]
-                    gone |= ta.covered(first, first + n[differs == 0] + (window - 1), len(begins))
+                gone = covered_symbols(batch, block, firsts, window)
                 removed = np.concatenate(([0], np.cumsum(gone)))[firsts]
                 joined, text = _kept(block, begins, ends, firsts, gone)
                 rows = slice(block.first_row, block.first_row + len(block))
                 yield pa.record_batch({
-                    "id": batch.column("id")[rows], "n_words": np.diff(firsts), "n_removed": np.diff(removed),
+                    "row": batch.column("row")[rows], "n_words": np.diff(firsts), "n_removed": np.diff(removed),
                     "kept_sha256": [hashlib.sha256(x).hexdigest() for x in joined], "kept_text": text})
     return cut
 
@@ -132,28 +89,24 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     A null text counts as empty. A row with a null id loses nothing, and nothing is removed on its account.
     Rows that repeat an id must repeat its text; they are treated alike. Other columns are ignored.
     """
+    return _without_repeats(docs, [id_column], id_column, text_column, window).select(
+        "row.*", "n_words", "n_removed", "kept_sha256", "kept_text")
+
+
+def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW) -> DataFrame:
+    """All rows and columns of ``docs`` with the repeated passages cut from the text. Rules as in ``remove_repeats``."""
+    others = [c for c in docs.columns if c != text_column]
+    return _without_repeats(docs, others, id_column, text_column, window).select(
+        *[F.col("kept_text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in docs.columns])
+
+
+def _without_repeats(docs: DataFrame, keep: list[str], id_column: str, text_column: str, window: int) -> DataFrame:
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    places = docs.where("id is not null and text is not null").mapInArrow(
-        _seeds(window, min(GRAM, window)), "anchor long, id long, around int, span long")
-    shared = places.groupBy("anchor").agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id"),
-        F.min("around").alias("low"), F.max("around").alias("high"),
-    ).where("first_id < last_id").selectExpr("anchor", "first_id", "cast(low <> high as int) as differs")
-    spans = (
-        places.join(shared, "anchor").where("differs = 1 or id > first_id")
-        .groupBy("id").agg(F.collect_list(F.expr("span | differs")).alias("spans")))
-
-    passages = docs.join(spans, "id").mapInArrow(_passages(window), "passage long, second int, id long, span long")
-    firsts = passages.groupBy("passage", "second").agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
-    singles = (
-        passages.join(firsts, ["passage", "second"]).where("id > first_id")
-        .groupBy("id").agg(F.collect_list("span").alias("singles")))
-
-    return docs.join(spans, "id", "left").join(singles, "id", "left").mapInArrow(
-        _cut(window), "id long, n_words long, n_removed long, kept_sha256 string, kept_text string",
-    ).withColumnRenamed("id", id_column)
+    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+                       F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"))
+    row_type = docs.schema["row"].dataType.simpleString()
+    return repeated_spans(docs, _words, window, min(GRAM, window)).mapInArrow(
+        _cut(window), f"row {row_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

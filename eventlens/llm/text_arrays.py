@@ -154,6 +154,14 @@ def anchor_runs(hasher: RunHasher, firsts: np.ndarray, window: int, gram: int) -
     return begins, np.flatnonzero(ends) + 1, least[begins]
 
 
+def anchor_places(hasher: RunHasher, window: int, gram: int) -> np.ndarray:
+    """All places whose gram is the least of some window that holds it."""
+    grams, width = hasher.windows(gram), window - gram + 1
+    edge = np.full(width - 1, ~np.uint64(0))
+    most = ~sliding_minimum(np.concatenate((edge, ~sliding_minimum(grams, width), edge)), width)
+    return np.flatnonzero(grams == most) if len(most) == len(grams) else np.zeros(0, np.int64)
+
+
 def covered(begins: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     """Which of ``n`` places lie in any of the given spans."""
     change = np.bincount(begins, minlength=n + 1) - np.bincount(ends, minlength=n + 1)

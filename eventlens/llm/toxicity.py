@@ -23,12 +23,12 @@ from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
 
 BITS = 20
-PASSES = 3
+PASSES = 6
 #: Labelled documents that one part of the training holds.
 PART_ROWS = 10_000
 THRESHOLD = 0.3
 
-RATE, SMOOTHING, L1, L2 = 0.3, 1.0, 1.5, 0.1
+RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 3.0, 0.1
 #: A feature that every text has.
 ALWAYS = 0
 
