@@ -11,7 +11,7 @@
    settles nearly all groups of copies.
 5. Members of a bucket that are still apart mostly share a frequent passage and little else. They are dealt into
    new buckets by their rarest shingles, which similar sets must share. The first members are compared again, and
-   then all pairs that are still apart and have enough shingles in common with any others to be similar.
+   then all pairs that are still apart and have enough shingles left to be similar.
 """
 
 from __future__ import annotations
@@ -144,8 +144,8 @@ def _by_rare_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Put the same documents into buckets by their rarest shingles.
 
     Two sets that share 3/4 of their shingles also share one of the rarest quarter of each, in any common order.
-    Documents that only have a frequent passage in common don't. ``n_shared`` counts the shingles of a set
-    that any other set holds, and ``leads`` marks those rare enough to find all sets of the same size or larger.
+    Documents that only have a frequent passage in common don't. ``left`` counts the shingles
+    of a set from this one on, in that order. ``leads`` marks those rare enough to find all sets of the same size or larger.
     """
     members = members.select("id", "n", "root").distinct()
     shingles = texts.join(members.select("id"), "id", "left_semi").mapInArrow(_shingles, "id long, bucket long")
@@ -156,7 +156,7 @@ def _by_rare_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
         shingles.join(shared, "bucket").withColumns({
             "rank": F.row_number().over(rarest), "n_shared": F.count(F.lit(1)).over(Window.partitionBy("id"))})
         .join(members, "id").where(f"n - n_shared + rank <= n - ceil({PERCENT} * n / 100) + 1")
-        .selectExpr("bucket", "id", "n", "root", "n_shared", f"n - n_shared + rank <= n - ceil({both}D * n / 100 - 1e-6D) + 1 as leads"))
+        .selectExpr("bucket", "id", "n", "root", "n_shared - rank + 1 as left", f"n - n_shared + rank <= n - ceil({both}D * n / 100 - 1e-6D) + 1 as leads"))
 
 
 def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -166,8 +166,9 @@ def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
     more, members = _compare_firsts(members, texts)
     links = links.union(more)
     members = stage(_with_roots(members, links))
+    # two sets share no more than what both have left from their rarest common shingle on
     one, two = members.where("leads").alias("one"), members.alias("two")
-    possible = "least(one.n_shared, two.n_shared)"
+    possible = "least(one.left, two.left)"
     rest = one.join(two, "bucket").where(
         f"one.root <> two.root and one.n <= two.n and 100 * {possible} >= {PERCENT} * (one.n + two.n - {possible})")
     return links.union(_confirmed(rest.selectExpr("one.id as a", "two.id as b").distinct(), texts))
