@@ -54,8 +54,8 @@ def trailing_simple_regression(rows: DataFrame, key: str, date_col: str, y: str,
     cyy = F.col("Pyy") - F.col("Sy") * F.col("Sy") / N
     x_varies = F.col("hix") > F.col("lox")
     y_varies = F.col("hiy") > F.col("loy")
-    beta = F.when(x_varies, cxy / cxx)
-    alpha = F.when(x_varies, F.col("Sy") / N - (cxy / cxx) * F.col("Sx") / N).otherwise(F.col("Sy") / N)
-    r2 = F.when(y_varies, F.when(x_varies, cxy * cxy / (cxx * cyy)).otherwise(F.lit(0.0)))
+    beta = F.when(x_varies, F.try_divide(cxy, cxx))
+    alpha = F.when(x_varies, F.col("Sy") / N - F.try_divide(cxy, cxx) * F.col("Sx") / N).otherwise(F.col("Sy") / N)
+    r2 = F.when(y_varies, F.when(x_varies, F.try_divide(cxy * cxy, cxx * cyy)).otherwise(F.lit(0.0)))
     return win.select(key, "period", F.col("N").cast("int").alias("n_days"),
                       alpha.alias("alpha"), beta.alias("beta"), r2.alias("r2"))

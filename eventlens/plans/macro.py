@@ -80,7 +80,7 @@ def market_changes(latest: DataFrame, areas: DataFrame) -> DataFrame:
                  .withColumn("midx", month_index("period")))
     w = Window.partitionBy("market_id", "indicator").orderBy("midx")
     prev = F.first("value").over(w.rangeBetween(-1, -1))
-    change = F.when(F.col("indicator") == "retail_sales", F.col("value") / prev - 1) \
+    change = F.when(F.col("indicator") == "retail_sales", F.try_divide("value", prev) - 1) \
         .otherwise(F.col("value") - prev)
     with_change = by_market.withColumn("change", change)
     lag2 = F.first("change").over(w.rangeBetween(-2, -2))

@@ -103,7 +103,8 @@ def accepted_panel(cells: DataFrame) -> DataFrame:
     analysis of a run starts from this small table instead of re-deriving
     the validation."""
     v = wb.validation(cells).where(F.col("status") == "accepted").select("file_id", "kind")
-    return materialize(wb.typed_rows(cells).join(v, "file_id"))
+    return materialize(wb.typed_rows(cells).join(v, "file_id")
+                       .join(wb.sheet_features(cells), ["file_id", "source_row"], "left"))
 
 
 def sample_rows(cells: DataFrame, a: Analysis) -> DataFrame:
@@ -128,42 +129,52 @@ def sample_rows(cells: DataFrame, a: Analysis) -> DataFrame:
 
 
 def design_features(a: Analysis) -> tuple[list[str], list[str]]:
-    """(term names, panel columns) of an analysis in canonical order."""
-    if a.features is None:
-        names = list(wb.LAG2_FEATURES) + ([a.event_flag] if a.event_flag else [])
-    else:
-        names = list(a.features)
-    return names, [FEATURE_COLUMNS.get(n, n) for n in names]
+    """(term names, panel columns) of an analysis that lists its features."""
+    return list(a.features), [FEATURE_COLUMNS.get(n, n) for n in a.features]
 
 
-def analysis_fit(cells: DataFrame, a: Analysis, covariance: str | None = None,
-                 rows: DataFrame | None = None, **options):
-    names, cols = design_features(a)
-    rows = sample_rows(cells, a) if rows is None else rows
-    return fit(rows, a.target, cols, names=names, keys=["file_id"], intercept="auto",
-               covariance=covariance or a.covariance, carry=["source_row"], **options)
+def designs(panel: DataFrame, a: Analysis, rows: DataFrame | None = None) -> list[tuple[list[str], list[str], DataFrame]]:
+    """(term names, columns, rows) of the fits of an analysis.
+
+    A feature list gives one design.  Features chosen by exclusion are all of a
+    workbook's columns but date and target, in sheet order.  Workbooks with equally many share
+    a design whose columns are numbered; :func:`named_terms` gives them their headers."""
+    rows = sample_rows(panel, a) if rows is None else rows
+    if a.features is not None:
+        return [(*design_features(a), rows)]
+    widths = panel.where(F.col("kind") == a.kind).select("n_features").distinct().collect()
+    flag = [a.event_flag] if a.event_flag else []
+    out = []
+    for n in sorted(r.n_features for r in widths if r.n_features) or [len(wb.LAG2_FEATURES)]:
+        columns = [f"feature_{k}" for k in range(1, n + 1)]
+        values = {c: F.col("features")[k] for k, c in enumerate(columns, 1)}
+        out.append(([*columns, *flag], [*columns, *flag], rows.where(F.col("n_features") == n).withColumns(values)))
+    return out
 
 
-def _term_positions(cells: DataFrame, a: Analysis, coefs: DataFrame) -> DataFrame:
-    """Positions of terms in the workbook's own order when features are
-    chosen by exclusion (sheet order, the event flag last)."""
+def named_terms(cells: DataFrame, a: Analysis, coefs: DataFrame) -> DataFrame:
+    """Replace numbered features by the headers of each workbook."""
     if a.features is not None:
         return coefs
-    order = wb.feature_order(cells).select("file_id", F.col("feature").alias("term"),
-                                           F.col("position").alias("sheet_pos"))
-    n_feat = len(wb.LAG2_FEATURES)
-    joined = coefs.join(order, ["file_id", "term"], "left")
-    pos = (F.when(F.col("term") == "const", F.lit(0))
-           .when(F.col("sheet_pos").isNotNull(), F.col("sheet_pos"))
-           .otherwise(F.lit(n_feat + 1)))
-    return joined.withColumn("position", pos.cast("int")).drop("sheet_pos")
+    order = wb.feature_order(cells).select("file_id", F.concat(F.lit("feature_"), "position").alias("term"), "feature")
+    return (coefs.join(order, ["file_id", "term"], "left")
+            .withColumn("term", F.coalesce("feature", "term")).drop("feature"))
+
+
+def _fit_design(a: Analysis, names: list[str], cols: list[str], rows: DataFrame):
+    return fit(rows, a.target, cols, names=names, keys=["file_id"], intercept="auto",
+               covariance=a.covariance, carry=["source_row"])
+
+
+def analysis_fit(cells: DataFrame, a: Analysis, rows: DataFrame | None = None):
+    """The single fit of an analysis that lists its features."""
+    return _fit_design(a, *design_features(a), sample_rows(cells, a) if rows is None else rows)
 
 
 def coefficient_table(cells: DataFrame, a: Analysis, stat_name: str) -> DataFrame:
-    f = analysis_fit(cells, a)
-    coefs = _term_positions(cells, a, f.coefficients(stat_name))
-    return coefs.select("file_id", "position", "term", "coef", "std_err", stat_name,
-                        "p_value", "ci_low", "ci_high")
+    coefs = _union([_fit_design(a, *design).coefficients(stat_name) for design in designs(accepted_panel(cells), a)])
+    return named_terms(cells, a, coefs).select(
+        "file_id", "position", "term", "coef", "std_err", stat_name, "p_value", "ci_low", "ci_high")
 
 
 def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,10 +191,10 @@ def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_ingested(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write the panel table and the rejected files with their reasons."""
+    """Write the panel table, and the files that ingestion rejected with their reasons."""
     cells = _cells(spark, tables_dir)
     wb.ingest(cells).write.mode("overwrite").parquet(f"{out_dir}/panel")
-    (wb.validation(cells).where(F.col("status") == "rejected")
+    (wb.validation(cells).where(F.col("reason") == "duplicate_header")
      .write.mode("overwrite").parquet(f"{out_dir}/rejected"))
 
 
@@ -224,9 +235,8 @@ def target_column(spark: SparkSession, tables_dir: str, target: str = wb.TARGET)
 
 
 def event_subsample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Event-window rows (both ends inclusive) of every accepted workbook."""
-    cells = _cells(spark, tables_dir)
-    return (wb.accepted_rows(cells).where(in_window("date", *WINDOW)).select(*wb.PANEL_COLUMNS))
+    """Event-window rows (both ends inclusive) of every ingested workbook."""
+    return wb.ingest(_cells(spark, tables_dir)).where(in_window("date", *WINDOW))
 
 
 def intercept_column(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,10 +295,11 @@ def workbook_reuploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lag2 workbook: fit on the first 80% of months, R^2 on both parts."""
-    cells = _cells(spark, tables_dir)
     a = HOLDOUT
-    rows = sample_rows(cells, a)
-    names, cols = design_features(a)
+    return _union([_holdout_scores(a, *design) for design in designs(accepted_panel(_cells(spark, tables_dir)), a)])
+
+
+def _holdout_scores(a: Analysis, names: list[str], cols: list[str], rows: DataFrame) -> DataFrame:
     f = fit(rows.where(F.col("split") == "train"), a.target, cols, names=names, keys=["file_id"],
             intercept="add", covariance="none", min_norm="centred")
     pred = f.predict(rows).withColumn("residual", F.col(a.target) - F.col("fitted"))
@@ -334,8 +345,8 @@ def _fitted_specs(spark: SparkSession, tables_dir: str):
     return cells, accepted_panel(cells), [a for a in specs if a.covariance in ("classical", "hc3")]
 
 
-def fit_analyses(panel: DataFrame, analyses: list[Analysis]) -> list:
-    """Fit every analysis over ``panel``, the fits submitted together.
+def fit_analyses(panel: DataFrame, analyses: list[Analysis]) -> list[tuple]:
+    """Fit every analysis over ``panel``, the fits submitted together.  Returns (analysis, fit) pairs.
 
     The analyses are independent.  Each fit runs its passes (moments,
     solve, residual sums) as eager Spark jobs and pins its summary, one row
@@ -348,8 +359,9 @@ def fit_analyses(panel: DataFrame, analyses: list[Analysis]) -> list:
     spark = panel.sparkSession
     ship_package(spark)
     checkpoint_dir(spark)
-    with ThreadPoolExecutor(max_workers=min(len(analyses), 8)) as pool:
-        return list(pool.map(lambda a: analysis_fit(panel, a).pin_summary(), analyses))
+    todo = [(a, *design) for a in analyses for design in designs(panel, a)]
+    with ThreadPoolExecutor(max_workers=min(len(todo), 8)) as pool:
+        return list(pool.map(lambda x: (x[0], _fit_design(*x).pin_summary()), todo))
 
 
 def model_spec_runner(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,8 +369,8 @@ def model_spec_runner(spark: SparkSession, tables_dir: str) -> DataFrame:
     coefficient table with the statistic and its distribution."""
     cells, panel, specs = _fitted_specs(spark, tables_dir)
     parts = []
-    for a, f in zip(specs, fit_analyses(panel, specs)):
-        coefs = _term_positions(cells, a, f.coefficients("statistic"))
+    for a, f in fit_analyses(panel, specs):
+        coefs = named_terms(cells, a, f.coefficients("statistic"))
         dist = "t" if a.covariance == "classical" else "normal"
         parts.append(coefs.select(F.lit(a.spec_id).cast("long").alias("spec_id"), "file_id", "position",
                                   "term", "coef", "std_err", "statistic", "p_value", "ci_low", "ci_high",
@@ -378,7 +390,7 @@ def workbook_fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per configured analysis and workbook: the fit statistics block."""
     cells, panel, specs = _fitted_specs(spark, tables_dir)
     parts = []
-    for a, f in zip(specs, fit_analyses(panel, specs)):
+    for a, f in fit_analyses(panel, specs):
         s = f.summary
         robust = a.covariance == "hc3"
         parts.append(s.select(
@@ -395,7 +407,7 @@ def workbook_residual_diagnostics(spark: SparkSession, tables_dir: str) -> DataF
     residual normality statistics."""
     cells, panel, specs = _fitted_specs(spark, tables_dir)
     parts = []
-    for a, f in zip(specs, fit_analyses(panel, specs)):
+    for a, f in fit_analyses(panel, specs):
         dw = f.durbin_watson(["source_row"]).select("file_id", F.col("dw").alias("durbin_watson"))
         s = f.summary.select("file_id", "skewness", "kurtosis", "jarque_bera", "jb_p_value",
                              "omnibus", "omnibus_p_value")
@@ -433,29 +445,28 @@ def walk_forward_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     1..t (sheet order) and predict row t+1 out of sample."""
     from eventlens.operators.least_squares import predict
     from eventlens.operators.refits import expanding_fits
-    cells = _cells(spark, tables_dir)
     a = HOLDOUT
-    panel = accepted_panel(cells)
-    rows = panel.where(F.col("kind") == a.kind)
-    names, cols = design_features(a)
-    k = len(cols)
-    sol, spec = expanding_fits(rows, "file_id", "source_row", a.target, cols, min_rows=k + 2)
-    numbered = _design_rows(rows, cols).withColumn(
-        "origin", (F.row_number().over(Window.partitionBy("file_id").orderBy("source_row")) - 1).cast("int"))
-    pred = predict(sol, numbered, spec, out="predicted")
-    return pred.select("file_id", "source_row", F.col("origin").alias("origin_rows"), "actual",
-                       "predicted", (F.col("actual") - F.col("predicted")).alias("error"))
+    panel = accepted_panel(_cells(spark, tables_dir))
+    parts = []
+    for _, cols, rows in designs(panel, a, rows=panel.where(F.col("kind") == a.kind)):
+        sol, spec = expanding_fits(rows, "file_id", "source_row", a.target, cols, min_rows=len(cols) + 2)
+        numbered = _design_rows(rows, cols).withColumn(
+            "origin", (F.row_number().over(Window.partitionBy("file_id").orderBy("source_row")) - 1).cast("int"))
+        parts.append(predict(sol, numbered, spec, out="predicted"))
+    return _union(parts).select(
+        "file_id", "source_row", F.col("origin").alias("origin_rows"), "actual",
+        "predicted", (F.col("actual") - F.col("predicted")).alias("error"))
 
 
 def walk_forward_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lag2 workbook: mean squared one-step error and out-of-sample R^2
-    (about the mean of the predicted months)."""
+    (about the mean of the predicted months; null when these do not vary)."""
     wf = walk_forward_validation(spark, tables_dir)
     return wf.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_predictions"),
         F.avg(F.col("error") * F.col("error")).alias("mse"),
-        (F.lit(1.0) - F.sum(F.col("error") * F.col("error"))
-         / (F.var_pop("actual") * F.count(F.lit(1)))).alias("oos_r2"))
+        (F.lit(1.0) - F.try_divide(F.sum(F.col("error") * F.col("error")),
+                                   F.var_pop("actual") * F.count(F.lit(1)))).alias("oos_r2"))
 
 
 def leave_one_out_refits(spark: SparkSession, tables_dir: str) -> DataFrame:

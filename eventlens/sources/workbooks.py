@@ -44,6 +44,8 @@ PANEL_COLUMNS = ["file_id", "file_name", "source_row", "date", "index_return",
                  "new_confirmed_cases", "new_confirmed_deaths"]
 # Day 0 of spreadsheet serial dates (the 1900 date system as stored).
 SERIAL_EPOCH = "1899-12-30"
+# The last serial day number: 9999-12-31.
+LAST_SERIAL = 2958465
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
@@ -96,7 +98,8 @@ def cell_date(cell_type, value) -> F.Column:
     """A cell's date: a serial day number (number cell or decimal text,
     counted from 1899-12-30) or ISO text."""
     num = cell_number(cell_type, value)
-    serial = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(num).cast("int"))
+    serial = F.when(num.between(0, LAST_SERIAL),
+                    F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(num).try_cast("int")))
     iso = F.trim(F.col(value)).try_cast("date")
     return F.when(num.isNotNull(), serial).otherwise(iso)
 
@@ -109,7 +112,7 @@ def data_cells(cells: DataFrame) -> DataFrame:
     return (data.join(h, ["file_id", "col_index"], "left")
             .select("file_id", "file_name", F.col("row_index").alias("source_row"), "col_index",
                     "header", cell_number("cell_type", "value").alias("num"),
-                    cell_date("cell_type", "value").alias("day")))
+                    F.when(F.col("header") == DATE, cell_date("cell_type", "value")).alias("day")))
 
 
 def typed_rows(cells: DataFrame) -> DataFrame:
@@ -122,7 +125,7 @@ def typed_rows(cells: DataFrame) -> DataFrame:
         if column == "date":
             aggs.append(F.max(F.when(is_col, F.col("day"))).alias(column))
         elif column.startswith("new_confirmed"):
-            aggs.append(F.max(F.when(is_col, F.col("num"))).cast("long").alias(column))
+            aggs.append(F.max(F.when(is_col, F.col("num"))).try_cast("long").alias(column))
         else:
             aggs.append(F.max(F.when(is_col, F.col("num"))).alias(column))
     return (d.groupBy("file_id", "source_row")
@@ -139,8 +142,9 @@ def ingest(cells: DataFrame) -> DataFrame:
 def validation(cells: DataFrame) -> DataFrame:
     """Per file: kind, data rows, bad required cells, status and reason.
 
-    Bad cells count, over data rows and the required columns the file has,
-    cells that are absent or not a number (for the date: not a date).
+    Bad cells count, over data rows and required columns, cells that are absent
+    or not a number (for the date: not a date).  All cells of a column that the
+    file lacks are absent; under a repeated header, one valid cell is enough.
     """
     f = files(cells)
     d = data_cells(cells)
@@ -152,14 +156,14 @@ def validation(cells: DataFrame) -> DataFrame:
     good = (d.where(F.col("header").isin(*all_required))
             .join(f.select("file_id", "kind"), "file_id")
             .where(F.col("header").isin(*REQUIRED["lag2_results"]) | (F.col("kind") == "event"))
-            .groupBy("file_id").agg(F.count(F.when(ok_cell, 1)).alias("n_good")))
+            .where(ok_cell).groupBy("file_id").agg(F.count_distinct("source_row", "header").alias("n_good")))
     lag2_req = F.array(*[F.lit(c) for c in REQUIRED["lag2_results"]])
     event_req = F.array(*[F.lit(c) for c in REQUIRED["event"]])
     required = F.when(F.col("kind") == "event", event_req).otherwise(lag2_req)
     present = F.size(F.array_intersect(required, F.col("header_set")))
     missing = present < F.size(required)
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
-    n_bad = (n_rows * present - F.coalesce(F.col("n_good"), F.lit(0))).cast("long")
+    n_bad = (n_rows * F.size(required) - F.coalesce(F.col("n_good"), F.lit(0))).cast("long")
     status_reason = (F.when(F.col("duplicate_header"), F.lit("duplicate_header"))
                      .when(missing, F.lit("missing_column"))
                      .when(n_bad > 0, F.lit("bad_values")))
@@ -192,3 +196,14 @@ def feature_order(cells: DataFrame, exclude=(DATE, TARGET)) -> DataFrame:
     return (h.join(ok, "file_id", "left_semi").where(~F.col("header").isin(*exclude))
             .select("file_id", F.row_number().over(w).cast("int").alias("position"),
                     F.col("header").alias("feature")))
+
+
+def sheet_features(cells: DataFrame) -> DataFrame:
+    """The numbers of every feature column, whatever its name: per file and data row, ``features`` maps
+    positions of :func:`feature_order` to values, and ``n_features`` counts the file's feature columns."""
+    order = feature_order(cells)
+    widths = order.groupBy("file_id").agg(F.count(F.lit(1)).cast("int").alias("n_features"))
+    return (data_cells(cells).join(order.withColumnRenamed("feature", "header"), ["file_id", "header"])
+            .groupBy("file_id", "source_row")
+            .agg(F.map_from_entries(F.collect_list(F.struct("position", "num"))).alias("features"))
+            .join(widths, "file_id"))

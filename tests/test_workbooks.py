@@ -231,3 +231,42 @@ def test_fit_statistics_match_numpy(spark, tables):
     assert row.bic == pytest.approx(-2 * llf + r * math.log(n), rel=1e-9)
     assert row.f_stat == pytest.approx(wald, rel=1e-7)
     assert row.covariance == "hc3"
+
+
+@pytest.fixture(scope="module")
+def odd_tables(spark, tmp_path_factory):
+    """A workbook with a sixth feature, one with a count beyond 32 bits, and two that are rejected."""
+    days, X, y = lag2_panel(9)
+    extra = np.random.default_rng(3).normal(size=len(y))
+    rows = [[d, float(t), *map(float, x), float(e)] for d, t, x, e in zip(days, y, X, extra)]
+    cells = sheet_cells(1, "panel_lag2_wide.xlsx", ["date", "index_return", *LAG2, "oil_change"], rows)
+    days, X, y = lag2_panel(10)
+    rows = [[d, float(t), *map(float, x)] for d, t, x in zip(days, y, X)]
+    cells += sheet_cells(2, "panel_lag2.xlsx", ["date", "index_return", *LAG2], rows)
+    event = [[dt.date(2020, 5, 1), 0.1, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 3e9, 7.0]]
+    cells += sheet_cells(3, "panel_event.xlsx", ["date", "index_return", *LAG2, *EVENT_EXTRA], event)
+    cells += sheet_cells(4, "panel_event_twice.xlsx", ["date", "date", "index_return"], [[dt.date(2020, 5, 1), dt.date(2020, 5, 1), "n/a"]])
+    folder = tmp_path_factory.mktemp("odd_workbooks")
+    spark.createDataFrame(cells, "file_id long, file_name string, sheet_name string, sheet_index int, row_index int, "
+                                 "col_index int, cell_type string, value string, style string").write.parquet(f"{folder}/sheet_cells.parquet")
+    return str(folder)
+
+
+def test_every_column_of_the_sheet_is_fitted(spark, odd_tables):
+    features = {(r.file_id, r.n_features) for r in wm.holdout_validation(spark, odd_tables).collect()}
+    assert features == {(1, 6), (2, 5)}
+    coefs = wm.baseline_model(spark, odd_tables).where("file_id = 1").orderBy("position").toPandas()
+    assert list(coefs.term) == ["const", *LAG2, "oil_change"]
+    days, X, y = lag2_panel(9)
+    extra = np.random.default_rng(3).normal(size=len(y))
+    n = len(y) - math.ceil(0.2 * len(y))
+    design = np.column_stack([np.ones(n), X[:n], extra[:n]])
+    assert np.allclose(coefs.coef, np.linalg.lstsq(design, y[:n], rcond=None)[0])
+    flagged = wm.event_dummy_model(spark, odd_tables).where("file_id = 1 and term = 'COVID'").first()
+    assert flagged.position == 7
+
+
+def test_large_counts_load_and_bad_cells_count_missing_columns(spark, odd_tables):
+    assert [r.new_confirmed_cases for r in wm.event_subsample(spark, odd_tables).where("file_id = 3").collect()] == [3_000_000_000]
+    found = {r.file_id: (r.n_bad_cells, r.reason) for r in wm.workbook_validation(spark, odd_tables).collect()}
+    assert found == {1: (0, None), 2: (0, None), 3: (0, None), 4: (9, "duplicate_header")}
