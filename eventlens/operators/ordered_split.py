@@ -10,7 +10,7 @@ training row -- by histogram refinement:
 * per column, a few aggregate passes count rows per value bucket between the
   current bounds (``groupBy(bucket).count()``, at most ``BUCKETS`` (65,536) rows to
   the driver) and narrow the bounds to the bucket that holds the target rank;
-  filters on the bounds are pushed into the Parquet scan;
+  each pass scans the order columns;
 * once a column's value is pinned, the search continues on the next column
   among the rows that share the pinned prefix.
 

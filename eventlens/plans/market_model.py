@@ -72,16 +72,20 @@ def linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
         "coef")
 
 
-def predict_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fitted value and residual of every market-model row under the
-    training-part fit, with the row's split."""
+def _predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = _split_rows(spark, tables_dir)
     coefs = {r["position"]: r["coef"] for r in _train_fit(split).coefficients().collect()}
     fitted = F.lit(coefs[0]) + F.lit(coefs[1]) * F.col("bench_ret") + F.lit(coefs[2]) * F.col("event")
-    return split.select("instrument_id", "trade_date", "split", fitted.alias("fitted"),
+    return split.select("ret", "instrument_id", "trade_date", "split", fitted.alias("fitted"),
                         (F.col("ret") - fitted).alias("residual"))
 
 
+def predict_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted value and residual of every market-model row under the
+    training-part fit, with the row's split."""
+    return _predictions(spark, tables_dir).drop("ret")
+
+
 def score_parts(pred: DataFrame, actual: str = "ret", residual: str = "residual",
                 part: str = "split") -> DataFrame:
     """R^2 of each part about its own mean: 1 if SST = 0 and SSR = 0, 0 if
@@ -98,9 +102,7 @@ def score_parts(pred: DataFrame, actual: str = "ret", residual: str = "residual"
 
 def r2_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R^2 of the training-part fit on the train rows and on the test rows."""
-    pred = predict_residuals(spark, tables_dir)
-    rows = _rows(spark, tables_dir).select("instrument_id", "trade_date", "ret")
-    return score_parts(pred.join(rows, ["instrument_id", "trade_date"]))
+    return score_parts(_predictions(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------
