@@ -73,7 +73,7 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return repeated_spans(docs, _bytes, window, min(GRAM, window)).mapInArrow(
+    return repeated_spans(docs, _bytes, window, [min(GRAM, window), max(1, window * 4 // 5)]).mapInArrow(
         _cut(window, min(GRAM, window)), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary",
     ).withColumnRenamed("id", id_column)
 

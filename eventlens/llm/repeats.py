@@ -6,7 +6,7 @@ of ``gram`` symbols, so passages can only be equal where anchors are.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,12 @@ def _seeds(symbols: Symbols, window: int, gram: int):
             for block in ta.text_blocks(batch.column("text")):
                 values, firsts = symbols(block)
                 hasher = ta.RunHasher(values)
-                run, run_end, anchor = ta.anchor_runs(hasher, firsts, window, gram)
+                undecided = None
+                if "spans" in batch.schema.names:
+                    row, first, n, differs = spans_of(batch.column("spans"), block)
+                    first = (firsts[row] + first)[differs > 0]
+                    undecided = ta.covered(first, first + n[differs > 0], len(values))
+                run, run_end, anchor = ta.anchor_runs(hasher, firsts, window, gram, undecided)
                 row = np.searchsorted(firsts, run, side="right") - 1
                 around = hasher(run, run_end + (window - 1)) >> np.uint64(33)
                 yield pa.record_batch({
@@ -63,41 +68,47 @@ def _passages(symbols: Symbols, window: int):
     return passages
 
 
-def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int) -> DataFrame:
-    """Add to ``docs(id, text, ...)`` the spans that repeat a document of smaller id, as ``spans`` and ``singles``.
+def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, grams: Sequence[int]) -> DataFrame:
+    """Add to ``docs(id, text, ...)`` the spans that repeat a document of smaller id, in columns named ``spans_<k>``.
 
     1. Join the places of each anchor that several documents hold.
     2. Where every place of an anchor has the same symbols around it, all passages there are decided at once.
-    3. Where they differ, each passage is compared by itself. Such spans are marked in ``spans``, and those of
-       their passages that do repeat are in ``singles``.
+    3. Where they differ, the passages get new anchors of the next, longer size in ``grams``. Longer anchors stand for
+       fewer passages each, and fewer of them have different surroundings.
+    4. What still differs after the last size is compared passage by passage.
 
     A passage that a third of all documents share costs one row for each place where it stands. Anchors are
     counted before the shuffle, and Spark splits the join on a frequent one.
     """
-    texts = docs.select("id", "text")
-    places = texts.where("id is not null and text is not null").mapInArrow(
-        _seeds(symbols, window, gram), "anchor long, id long, around int, span long")
-    shared = places.groupBy("anchor").agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id"),
-        F.min("around").alias("low"), F.max("around").alias("high"),
-    ).where("first_id < last_id").selectExpr("anchor", "first_id", "cast(low <> high as int) as differs")
-    spans = (
-        places.join(shared, "anchor").where("differs = 1 or id > first_id")
-        .groupBy("id").agg(F.collect_list(F.expr("span | differs")).alias("spans")))
-
-    passages = texts.join(spans, "id").mapInArrow(_passages(symbols, window), "passage long, second int, id long, span long")
+    texts = docs.select("id", "text").where("id is not null and text is not null")
+    found, undecided = [], texts
+    for gram in grams:
+        places = undecided.mapInArrow(_seeds(symbols, window, gram), "anchor long, id long, around int, span long")
+        shared = places.groupBy("anchor").agg(
+            F.min("id").alias("first_id"), F.max("id").alias("last_id"),
+            F.min("around").alias("low"), F.max("around").alias("high"),
+        ).where("first_id < last_id").selectExpr("anchor", "first_id", "cast(low <> high as int) as differs")
+        spans = (
+            places.join(shared, "anchor").where("differs = 1 or id > first_id")
+            .groupBy("id").agg(F.collect_list(F.expr("span | differs")).alias("spans")))
+        found.append(spans)
+        undecided = texts.join(spans.where(f"exists(spans, s -> s & {DIFFERS} = {DIFFERS})"), "id")
+
+    passages = undecided.mapInArrow(_passages(symbols, window), "passage long, second int, id long, span long")
     firsts = passages.groupBy("passage", "second").agg(
         F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
-    singles = (
+    found.append(
         passages.join(firsts, ["passage", "second"]).where("id > first_id")
-        .groupBy("id").agg(F.collect_list("span").alias("singles")))
-    return docs.join(spans, "id", "left").join(singles, "id", "left")
+        .groupBy("id").agg(F.collect_list("span").alias("spans")))
+    for k, spans in enumerate(found):
+        docs = docs.join(spans.withColumnRenamed("spans", f"spans_{k}"), "id", "left")
+    return docs
 
 
 def covered_symbols(batch: pa.RecordBatch, block: ta.Block, firsts: np.ndarray, window: int) -> np.ndarray:
     """Which symbols of a block lie in the repeated passages that ``repeated_spans`` lists."""
     gone = np.zeros(firsts[-1], bool)
-    for name in ("spans", "singles"):
+    for name in (c for c in batch.schema.names if c.startswith("spans_")):
         row, first, n, differs = spans_of(batch.column(name), block)
         first = (firsts[row] + first)[differs == 0]
         gone |= ta.covered(first, first + n[differs == 0] + (window - 1), len(gone))

@@ -105,7 +105,7 @@ def _without_repeats(docs: DataFrame, keep: list[str], id_column: str, text_colu
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"))
     row_type = docs.schema["row"].dataType.simpleString()
-    return repeated_spans(docs, _words, window, min(GRAM, window)).mapInArrow(
+    return repeated_spans(docs, _words, window, [min(GRAM, window)]).mapInArrow(
         _cut(window), f"row {row_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")
 
 

@@ -134,18 +134,22 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
-def anchor_runs(hasher: RunHasher, firsts: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchor_runs(hasher: RunHasher, firsts: np.ndarray, window: int, gram: int,
+                only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Winnowing: name each window of symbols after its least gram, and join equal neighbours.
 
     ``firsts`` holds the first symbol of each row, then the total. Returns, for each run of
     windows with one anchor, the first window, the end (exclusive) and the anchor. A window's
     anchor follows from its own symbols, so equal windows have equal anchors wherever they stand.
+    ``only`` marks the symbols where windows of interest begin; by default all are.
     """
     least = sliding_minimum(hasher.windows(gram), window - gram + 1)
     if not len(least):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     row_ends = np.repeat(firsts[1:], np.diff(firsts))[:len(least)]
     valid = np.arange(window, window + len(least)) <= row_ends
+    if only is not None:
+        valid &= only[:len(least)]
     change = least[1:] != least[:-1]
     begins, ends = valid.copy(), valid.copy()
     begins[1:] &= change | ~valid[:-1]
