@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,18 @@ def spans_of(column: pa.Array, block: ta.Block) -> tuple[np.ndarray, np.ndarray,
     return row, code >> 32, (code & 0xFFFFFFFF) >> 1, code & DIFFERS
 
 
+def _undecided(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows with a span that differs; all rows while no spans are known."""
+    if "spans" not in batch.schema.names:
+        return batch
+    spans = batch.column("spans")
+    differs = spans.flatten().to_numpy(zero_copy_only=False) & DIFFERS > 0
+    return batch.take(pa.array(np.unique(pc.list_parent_indices(spans).to_numpy(zero_copy_only=False)[differs])))
+
+
 def _seeds(symbols: Symbols, window: int, gram: int):
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(_undecided, batches):
             ids = batch.column("id").to_numpy(zero_copy_only=False)
             for block in ta.text_blocks(batch.column("text")):
                 values, firsts = symbols(block)
@@ -53,7 +63,7 @@ def _seeds(symbols: Symbols, window: int, gram: int):
 
 def _passages(symbols: Symbols, window: int):
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(_undecided, batches):
             ids = batch.column("id").to_numpy(zero_copy_only=False)
             for block in ta.text_blocks(batch.column("text")):
                 values, firsts = symbols(block)
@@ -81,28 +91,25 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, grams: Sequen
     counted before the shuffle, and Spark splits the join on a frequent one.
     """
     texts = docs.select("id", "text").where("id is not null and text is not null")
-    found, undecided = [], texts
-    for gram in grams:
-        places = undecided.mapInArrow(_seeds(symbols, window, gram), "anchor long, id long, around int, span long")
+    for k, gram in enumerate(grams):
+        places = texts.mapInArrow(_seeds(symbols, window, gram), "anchor long, id long, around int, span long")
         shared = places.groupBy("anchor").agg(
             F.min("id").alias("first_id"), F.max("id").alias("last_id"),
             F.min("around").alias("low"), F.max("around").alias("high"),
         ).where("first_id < last_id").selectExpr("anchor", "first_id", "cast(low <> high as int) as differs")
-        spans = (
-            places.join(shared, "anchor").where("differs = 1 or id > first_id")
-            .groupBy("id").agg(F.collect_list(F.expr("span | differs")).alias("spans")))
-        found.append(spans)
-        undecided = texts.join(spans.where(f"exists(spans, s -> s & {DIFFERS} = {DIFFERS})"), "id")
+        docs = _with_spans(
+            docs, places.join(shared, "anchor").where("differs = 1 or id > first_id").selectExpr("id", "span | differs as span"), k)
+        # rows without spans are left out by the tasks: a filter here would keep Spark from reusing the shuffle of the texts
+        texts = docs.select("id", "text", F.col(f"spans_{k}").alias("spans"))
 
-    passages = undecided.mapInArrow(_passages(symbols, window), "passage long, second int, id long, span long")
+    passages = texts.mapInArrow(_passages(symbols, window), "passage long, second int, id long, span long")
     firsts = passages.groupBy("passage", "second").agg(
         F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
-    found.append(
-        passages.join(firsts, ["passage", "second"]).where("id > first_id")
-        .groupBy("id").agg(F.collect_list("span").alias("spans")))
-    for k, spans in enumerate(found):
-        docs = docs.join(spans.withColumnRenamed("spans", f"spans_{k}"), "id", "left")
-    return docs
+    return _with_spans(docs, passages.join(firsts, ["passage", "second"]).where("id > first_id").select("id", "span"), len(grams))
+
+
+def _with_spans(docs: DataFrame, spans: DataFrame, k: int) -> DataFrame:
+    return docs.join(spans.groupBy("id").agg(F.collect_list("span").alias(f"spans_{k}")), "id", "left")
 
 
 def covered_symbols(batch: pa.RecordBatch, block: ta.Block, firsts: np.ndarray, window: int) -> np.ndarray:
