@@ -381,9 +381,9 @@ def model_spec_runner(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_spec_results(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the combined coefficient table partitioned by spec, and the fit
     statistics; a rerun replaces each spec's partition whole."""
-    from eventlens.streaming.upserts import overwrite_partitions
-    overwrite_partitions(model_spec_runner(spark, tables_dir), f"{out_dir}/coefficients", "spec_id")
-    overwrite_partitions(workbook_fit_statistics(spark, tables_dir), f"{out_dir}/fit_statistics", "spec_id")
+    for name, results in [("coefficients", model_spec_runner), ("fit_statistics", workbook_fit_statistics)]:
+        results(spark, tables_dir).write.option("partitionOverwriteMode", "static").mode("overwrite") \
+            .partitionBy("spec_id").parquet(f"{out_dir}/{name}")
 
 
 def workbook_fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,12 @@ one row per stored cell with its raw text, ``s`` (text) or ``n`` (number)
 type and ``date`` style for date-formatted numbers.
 
 Decoding covers shared and inline strings, cached formula values, skipped
-cells, every sheet in workbook order and date number formats (built-in and
-custom).
+cells, every sheet in workbook order, date number formats (built-in and
+custom) and both date systems: day numbers counted from 1904 are turned into
+those counted from 1900.  Booleans are text cells, ``TRUE`` or ``FALSE``.
+
+Files that are no readable workbook, such as the lock files of an editor,
+yield no cells; :func:`unreadable_files` lists them with the reason.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from typing import Iterator
 from xml.etree import ElementTree as ET
 
@@ -41,6 +46,8 @@ REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}i
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that display dates (ids 14-22 and 45-47).
 DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+# Days between the first days of the two date systems.
+DAYS_1900_TO_1904 = 1462
 _REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -81,6 +88,8 @@ def parse_workbook(content: bytes) -> list[tuple]:
     rels = {r.get("Id"): r.get("Target") for r in
             ET.fromstring(zf.read("xl/_rels/workbook.xml.rels")).iter(f"{PKG_REL}Relationship")}
     workbook = ET.fromstring(zf.read("xl/workbook.xml"))
+    properties = workbook.find(f"{MAIN}workbookPr")
+    from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
     out = []
     for sheet_index, sheet in enumerate(workbook.iter(f"{MAIN}sheet")):
         target = rels[sheet.get(REL_ID)].lstrip("/")
@@ -100,32 +109,57 @@ def parse_workbook(content: bytes) -> list[tuple]:
                     value, cell_type = None, None
                 elif kind == "s":
                     value, cell_type = shared[int(v.text)], "s"
-                elif kind in ("str", "e"):
+                elif kind == "b":
+                    value, cell_type = ("TRUE" if v.text.strip() == "1" else "FALSE"), "s"
+                elif kind in ("str", "e", "d"):
                     value, cell_type = v.text, "s"
                 else:
                     value, cell_type = v.text, "n"
                 if value is None:
                     continue
                 style = "date" if cell_type == "n" and int(c.get("s", "0")) in date_styles else None
+                if style and from_1904:
+                    day = float(value) + DAYS_1900_TO_1904
+                    value = str(int(day)) if day.is_integer() else repr(day)
                 out.append((sheet.get("name"), sheet_index, int(ref.group(2)) - 1,
                             column_index(ref.group(1)), cell_type, value, style))
     return out
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _read(content: bytes) -> tuple[list[tuple], str | None]:
+    """Cells of a file, or why it cannot be read."""
+    try:
+        return parse_workbook(content), None
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, ValueError, IndexError, RuntimeError) as error:
+        return [], f"{type(error).__name__}: {error}"
+
+
+def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = []
         for file_id, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
-            for cell in parse_workbook(bytes(content)):
-                rows.append((int(file_id), path, *cell))
-        yield pd.DataFrame.from_records(rows, columns=CELL_SCHEMA.fieldNames())
+            rows = [(int(file_id), path, *cell) for cell in _read(bytes(content))[0]]
+            yield pd.DataFrame.from_records(rows, columns=CELL_SCHEMA.fieldNames())
 
 
-def read_workbook_files(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
-    """The cell table of every workbook file under ``path``; ``file_id`` is a
-    64-bit hash of the file's path."""
+def _reasons(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        pdf["reason"] = [_read(bytes(content))[1] for content in pdf["content"]]
+        yield pdf.loc[pdf["reason"].notna(), ["file_id", "path", "reason"]]
+
+
+def _files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     ship_package(spark)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(path))
-    return (files.select(F.xxhash64("path").alias("file_id"), "path", "content")
-            .mapInPandas(_parse_batches, CELL_SCHEMA))
+    return files.select(F.xxhash64("path").alias("file_id"), "path", "content")
+
+
+def read_workbook_files(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """The cell table of every readable workbook under ``path``; ``file_id``
+    is a 64-bit hash of the file's path."""
+    return _files(spark, path, pattern).mapInPandas(_cells, CELL_SCHEMA)
+
+
+def unreadable_files(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """file_id, path and reason of every file that is no readable workbook."""
+    return _files(spark, path, pattern).mapInPandas(_reasons, "file_id long, path string, reason string")

@@ -38,7 +38,7 @@ from eventlens.plans import cases as case_plans
 from eventlens.plans import macro as macro_plans
 from eventlens.plans import panel as panel_plans
 from eventlens.plans import ticks as tick_plans
-from eventlens.streaming.upserts import live_rows, read_state, replace_partitions, upsert_partitions
+from eventlens.streaming.upserts import read_state, replace_partitions, table_exists, upsert_partitions
 
 TICK_SCHEMA = T.StructType([
     T.StructField("tick_id", T.LongType()), T.StructField("instrument_id", T.LongType()),
@@ -116,7 +116,7 @@ def refresh_monthly(spark: SparkSession, state_dir: str, months: list) -> None:
     from the daily bars of those months and the months before them."""
     affected = sorted(set(months) | set(_shift_months(months, 1)))
     needed = sorted(set(affected) | set(_shift_months(affected, -1)))
-    daily = (live_rows(spark.read.parquet(f"{state_dir}/daily"))
+    daily = (read_state(spark, f"{state_dir}/daily")
              .where(F.col("month").isin(needed) & F.col("instrument_id").isNotNull()).drop("month"))
     monthly = tick_plans.monthly_from_daily(daily).where(F.col("period").isin(affected))
     replace_partitions(spark, f"{state_dir}/monthly", monthly, "period", affected)
@@ -124,7 +124,7 @@ def refresh_monthly(spark: SparkSession, state_dir: str, months: list) -> None:
 
 def monthly_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained monthly closes and returns per instrument."""
-    return live_rows(spark.read.parquet(f"{state_dir}/monthly")).where(F.col("instrument_id").isNotNull()) \
+    return read_state(spark, f"{state_dir}/monthly").where(F.col("instrument_id").isNotNull()) \
         .select("instrument_id", "period", "month_close", "ret", "avg_close", "n_days")
 
 
@@ -152,7 +152,7 @@ def quarantined_tick_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def daily_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained daily bars."""
-    return live_rows(spark.read.parquet(f"{state_dir}/daily")).where(F.col("instrument_id").isNotNull()).select(
+    return read_state(spark, f"{state_dir}/daily").where(F.col("instrument_id").isNotNull()).select(
         "instrument_id", "trade_date", "open", "high", "low", "close", "n_ticks", "volume")
 
 
@@ -184,7 +184,7 @@ def case_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoin
 
 
 def case_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return live_rows(spark.read.parquet(f"{state_dir}/cases")).where(F.col("area_id").isNotNull()) \
+    return read_state(spark, f"{state_dir}/cases").where(F.col("area_id").isNotNull()) \
         .select(*case_plans.MERGED_COLUMNS)
 
 
@@ -214,7 +214,7 @@ def macro_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoi
 
 
 def macro_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return live_rows(spark.read.parquet(f"{state_dir}/macro")).select(
+    return read_state(spark, f"{state_dir}/macro").select(
         *macro_plans.KEY, "value", "vintage", "released_at", "n_vintages")
 
 
@@ -233,7 +233,6 @@ def refresh_panel(spark: SparkSession, state_dir: str, areas: DataFrame, markets
     markets' main indexes and the benchmark are read from the monthly table.
     The panel is written partitioned by market.
     """
-    from eventlens.streaming.upserts import table_exists
     if not all(table_exists(spark, f"{state_dir}/{name}") for name in ("monthly", "macro", "cases")):
         return
     with _PANEL_LOCK:
@@ -242,18 +241,26 @@ def refresh_panel(spark: SparkSession, state_dir: str, areas: DataFrame, markets
         areas_macro = macro_plans.market_changes(macro_table(spark, state_dir), areas)
         cases = case_plans.market_month_cases(case_table(spark, state_dir), areas)
         panel = panel_plans.assemble_panel(monthly, areas_macro, cases, markets)
-        panel.write.mode("overwrite").partitionBy("market_id").parquet(f"{state_dir}/panel")
+        replace_partitions(spark, f"{state_dir}/panel", panel, "market_id")
 
 
-_STREAMS = {}
+PANEL_INPUTS = {
+    "ticks": (TICK_SCHEMA, upsert_ticks),
+    "case_reports": (CASE_SCHEMA, upsert_cases),
+    "macro_releases": (RELEASE_SCHEMA, upsert_releases),
+}
 
 
-def panel_streams_one(spark: SparkSession, name: str, landing_dir: str, state_dir: str, checkpoint: str,
-                      areas: DataFrame, markets: DataFrame, files_per_batch: int = 1,
-                      available_now: bool = True):
-    """Start one input stream of the panel (ticks, case_reports or
-    macro_releases) whose batches upsert their state and rebuild the panel."""
-    schema, upsert = _STREAMS[name]
+def panel_stream(spark: SparkSession, name: str, landing_dir: str, state_dir: str, checkpoint: str,
+                 areas: DataFrame, markets: DataFrame, files_per_batch: int = 1,
+                 available_now: bool = True):
+    """Start one input stream of the panel, named as in ``PANEL_INPUTS``.
+
+    Its batches upsert their state and rebuild the panel.  The three streams
+    may run side by side: each has state tables of its own, and the panel is
+    rebuilt by one of them at a time.
+    """
+    schema, upsert = PANEL_INPUTS[name]
 
     def run(df, _id):
         if upsert(spark, df, state_dir):
@@ -263,29 +270,5 @@ def panel_streams_one(spark: SparkSession, name: str, landing_dir: str, state_di
     return run_stream(stream, run, checkpoint, available_now)
 
 
-def panel_streams(spark: SparkSession, landing: dict, state_dir: str, checkpoints: dict,
-                  areas: DataFrame, markets: DataFrame, files_per_batch: int = 1,
-                  available_now: bool = True) -> list:
-    """Start the three input streams; after each batch of any of them the
-    affected state is upserted and the panel rebuilt."""
-    def handler(upsert):
-        def run(df, _id):
-            if upsert(spark, df, state_dir):
-                refresh_panel(spark, state_dir, areas, markets)
-        return run
-
-    specs = [("ticks", TICK_SCHEMA, upsert_ticks), ("case_reports", CASE_SCHEMA, upsert_cases),
-             ("macro_releases", RELEASE_SCHEMA, upsert_releases)]
-    queries = []
-    for name, schema, upsert in specs:
-        stream = read_landing(spark, landing[name], schema, files_per_batch)
-        queries.append(run_stream(stream, handler(upsert), checkpoints[name], available_now))
-    return queries
-
-
 def panel_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/panel").select(*panel_plans.PANEL_COLUMNS)
-
-
-_STREAMS.update({"ticks": (TICK_SCHEMA, upsert_ticks), "case_reports": (CASE_SCHEMA, upsert_cases),
-                 "macro_releases": (RELEASE_SCHEMA, upsert_releases)})
+    return read_state(spark, f"{state_dir}/panel").select(*panel_plans.PANEL_COLUMNS)

@@ -1,63 +1,74 @@
 """Partition-scoped upserts for ``foreachBatch`` sinks.
 
-A micro-batch touches a few days (or months) of a table.  Its upsert reads
-only those partitions of the state table, combines them with the batch,
-pins the combined rows with a reliable checkpoint (so the write does not
-read the path it replaces) and overwrites exactly those partitions with
-dynamic partition overwrite.
+A micro-batch touches a few months of a table.  Its upsert reads only those
+partitions, combines them with the batch and writes them to a new folder
+``batch=<id>``.  A small *version* table then names the current folder of
+every partition.  A version counts once Spark has committed it, so a job
+that stops at any point leaves the former version whole, and readers of that
+version keep their files while the next one is written.
 
 Every combine used here is idempotent -- the latest version of a key, the
 distinct reports of a day, a recomputation from state -- so a batch that is
 replayed after a restart (its offsets not yet committed) leaves the same
-table.
+table.  Each table has one writer at a time.  Folders that no recent version
+names can be deleted when storage is tidied.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.session import materialize
+VERSION = "version-"
 
-TOMBSTONE = "_tombstone"
 
+def _list(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed Parquet table exists at ``path``."""
-    return _exists(spark, path)
 
+def current_version(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """Number of the last committed version (0: none), and the folder of each partition in it."""
+    for name in sorted((n for n in _list(spark, path) if n.startswith(VERSION)), reverse=True):
+        if "_SUCCESS" in _list(spark, f"{path}/{name}"):
+            rows = spark.read.schema("part string, batch string").parquet(f"{path}/{name}").collect()
+            return int(name.split("-")[1]), {row.part: row.batch for row in rows}
+    return 0, {}
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a version of the table has been committed."""
+    return current_version(spark, path)[0] > 0
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    # Dynamic partition overwrite commits partitions without a root marker,
-    # so any partition folder means the table exists.
-    if not fs.exists(jpath):
-        return False
-    return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(jpath)) \
-        or fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
 
+def read_state(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The current rows, or an empty frame of ``schema`` while there are none."""
+    folders = [f"{path}/{batch}/{part}" for part, batch in current_version(spark, path)[1].items()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.option("basePath", path)
+    return (reader.schema(schema) if schema else reader).parquet(*folders).drop("batch")
 
-def read_state(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The state table, or an empty frame of ``schema`` before the first batch."""
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
 
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, part_col: str,
+                       touched: list | None = None) -> None:
+    """Replace the ``touched`` partitions of ``path`` (by default all) with ``rows``.
 
-def _overwrite(df: DataFrame, path: str, part_col: str) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic mode)."""
-    conf = df.sparkSession.conf
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = conf.get(key, "static")
-    conf.set(key, "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(part_col).parquet(path)
-    finally:
-        conf.set(key, before)
+    A touched partition for which ``rows`` holds nothing leaves the table.
+    """
+    number, folders = current_version(spark, path)
+    batch = f"batch=b{uuid.uuid4().hex}"
+    rows.write.partitionBy(part_col).parquet(f"{path}/{batch}")
+    gone = {f"{part_col}={value}" for value in touched} if touched is not None else set(folders)
+    folders = {part: old for part, old in folders.items() if part not in gone}
+    folders |= {part: batch for part in _list(spark, f"{path}/{batch}") if part.startswith(f"{part_col}=")}
+    version = spark.createDataFrame(list(folders.items()), "part string, batch string").coalesce(1)
+    version.write.parquet(f"{path}/{VERSION}{number + 1:012d}-{uuid.uuid4().hex}")
 
 
 def touched_values(batch: DataFrame, part_col: str) -> list:
@@ -74,35 +85,5 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, part_col
     if not touched:
         return []
     existing = read_state(spark, path, batch.schema).where(F.col(part_col).isin(touched))
-    _overwrite(materialize(combine(existing.unionByName(batch))), path, part_col)
+    replace_partitions(spark, path, combine(existing.unionByName(batch)), part_col, touched)
     return touched
-
-
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, part_col: str,
-                       touched: list) -> None:
-    """Replace the ``touched`` partitions of ``path`` with ``rows``.
-
-    A touched partition for which ``rows`` holds nothing gets one tombstone
-    row (all data columns null, ``_tombstone`` true), so the stale contents
-    are overwritten; readers drop tombstones with :func:`live_rows`.
-    """
-    if not touched:
-        return
-    spark_rows = rows.withColumn(TOMBSTONE, F.lit(False))
-    marks = spark.createDataFrame([(v,) for v in touched], rows.select(part_col).schema)
-    present = spark_rows.select(part_col).distinct()
-    empty = marks.join(present, part_col, "left_anti")
-    fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != part_col]
-    tombs = empty.select(*fill, part_col).withColumn(TOMBSTONE, F.lit(True)).select(*spark_rows.columns)
-    _overwrite(materialize(spark_rows.unionByName(tombs)), path, part_col)
-
-
-def live_rows(df: DataFrame) -> DataFrame:
-    """Rows of a replaced-partition table without tombstones."""
-    return df.where(~F.col(TOMBSTONE)).drop(TOMBSTONE) if TOMBSTONE in df.columns else df
-
-
-def overwrite_partitions(df: DataFrame, path: str, part_col: str) -> None:
-    """Replace, whole, every partition of ``path`` that ``df`` holds rows for,
-    leaving the other partitions as they are."""
-    _overwrite(df, path, part_col)

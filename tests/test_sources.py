@@ -11,12 +11,12 @@ NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
 
 
-def _workbook() -> bytes:
+def _workbook(properties: str = "") -> bytes:
     """A small workbook made up for the test: shared and inline strings, a
     custom date format, a cached formula value and a skipped cell."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("xl/workbook.xml", f'<workbook {NS} {RNS}><sheets><sheet name="Data" sheetId="1" r:id="rId1"/>'
+        zf.writestr("xl/workbook.xml", f'<workbook {NS} {RNS}>{properties}<sheets><sheet name="Data" sheetId="1" r:id="rId1"/>'
                     '<sheet name="Notes" sheetId="2" r:id="rId2"/></sheets></workbook>')
         zf.writestr("xl/_rels/workbook.xml.rels",
                     '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
@@ -32,7 +32,7 @@ def _workbook() -> bytes:
                     '<row r="2"><c r="A2" s="1"><v>42036</v></c><c r="B2" s="3"><v>1.5</v></c>'
                     '<c r="C2"><f>B2*2</f><v>3</v></c></row>'
                     '<row r="3"><c r="A3" s="2"><v>42064</v></c><c r="AB3" t="inlineStr"><is><t>n/a</t></is></c>'
-                    '<c r="B3"/></row></sheetData></worksheet>')
+                    '<c r="B3"/><c r="D3" t="b"><v>1</v></c></row></sheetData></worksheet>')
         zf.writestr("xl/worksheets/sheet2.xml", f'<worksheet {NS}><sheetData><row r="1"><c r="A1" t="str">'
                     '<v>note</v></c></row></sheetData></worksheet>')
     return buf.getvalue()
@@ -52,15 +52,27 @@ def test_parse_workbook_cells():
     assert cells[(0, 2, 0)][6] == "date"
     assert cells[(0, 2, 27)][4:6] == ("s", "n/a")
     assert (0, 2, 1) not in cells
+    assert cells[(0, 2, 3)][4:] == ("s", "TRUE", None)
     assert cells[(1, 0, 0)][0] == "Notes" and cells[(1, 0, 0)][4] == "s"
 
 
+def test_day_numbers_counted_from_1904():
+    cells = {(c[1], c[2], c[3]): c for c in parse_workbook(_workbook('<workbookPr date1904="1"/>'))}
+    assert cells[(0, 1, 0)][4:] == ("n", str(42036 + 1462), "date")
+    assert cells[(0, 1, 1)][5] == "1.5"
+
+
 def test_read_workbook_files(spark, tmp_path):
-    from eventlens.sources.xlsx import read_workbook_files
+    from eventlens.sources.xlsx import read_workbook_files, unreadable_files
     for name in ("a.xlsx", "b.xlsx"):
         (tmp_path / name).write_bytes(_workbook())
     (tmp_path / "ignored.txt").write_text("not a workbook")
+    # made-up bytes of an editor's lock file, and a workbook cut short
+    (tmp_path / "~$a.xlsx").write_bytes(b"someone")
+    (tmp_path / "cut.xlsx").write_bytes(_workbook()[:400])
     df = read_workbook_files(spark, str(tmp_path))
+    unreadable = {r.path.rsplit("/", 1)[1] for r in unreadable_files(spark, str(tmp_path)).collect()}
+    assert unreadable == {"~$a.xlsx", "cut.xlsx"}
     assert df.count() == 2 * len(parse_workbook(_workbook()))
     assert df.select("file_id").distinct().count() == 2
 

@@ -4,17 +4,30 @@ import datetime as dt
 
 from eventlens.plans import cases
 from eventlens.streaming import jobs
-from eventlens.streaming.upserts import live_rows, replace_partitions
+from eventlens.streaming.upserts import read_state, replace_partitions
 
 
-def test_replace_partitions_tombstones_empty_partitions(spark, tmp_path):
+def test_emptied_partitions_leave_and_others_stay(spark, tmp_path):
     path = str(tmp_path / "t")
-    rows = spark.createDataFrame([(1, dt.date(2020, 1, 1)), (2, dt.date(2020, 2, 1))], "v int, m date")
-    replace_partitions(spark, path, rows, "m", [dt.date(2020, 1, 1), dt.date(2020, 2, 1)])
-    # February is recomputed and comes out empty: its old row must go
-    replace_partitions(spark, path, rows.where("v = 1"), "m", [dt.date(2020, 2, 1)])
-    got = sorted(r.v for r in live_rows(spark.read.parquet(path)).collect())
-    assert got == [1]
+    january, february = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
+    rows = spark.createDataFrame([(1, january), (2, february)], "v int, m date")
+    replace_partitions(spark, path, rows, "m", [january, february])
+    replace_partitions(spark, path, rows.where("v = 0"), "m", [february])
+    assert [r.v for r in read_state(spark, path).collect()] == [1]
+
+
+def test_a_stop_while_writing_leaves_the_former_version(spark, tmp_path):
+    path = str(tmp_path / "t")
+    january = dt.date(2020, 1, 1)
+    replace_partitions(spark, path, spark.createDataFrame([(1, january)], "v int, m date"), "m", [january])
+    before = read_state(spark, path)
+    # stopped between the new rows and the commit of the version that names them
+    spark.createDataFrame([(5, january)], "v int, m date").write.partitionBy("m").parquet(f"{path}/batch=bstopped")
+    (tmp_path / "t" / "version-000000000002-stopped").mkdir()
+    assert [r.v for r in read_state(spark, path).collect()] == [1]
+    replace_partitions(spark, path, spark.createDataFrame([(7, january)], "v int, m date"), "m", [january])
+    assert [r.v for r in read_state(spark, path).collect()] == [7]
+    assert [r.v for r in before.collect()] == [1]  # a reader of the former version still has its files
 
 
 def test_case_upserts_match_batch_merge_in_any_order(spark, small, tmp_path):
