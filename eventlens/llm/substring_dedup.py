@@ -83,13 +83,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """Cut from each document the words of every ``window``-word passage that a document of smaller id holds.
 
     Words are separated by blanks, tabs and line ends. Passages are judged on the texts as given. Returns one
-    row for each row of ``docs``: the id, n_words, n_removed, kept_sha256 (of the kept words joined by
+    row for each row of ``docs``: the id as a long, n_words, n_removed, kept_sha256 (of the kept words joined by
     one blank) and kept_text (the text without the removed words and the blanks behind them).
 
     A null text counts as empty. A row with a null id loses nothing, and nothing is removed on its account.
     Rows that repeat an id must repeat its text; they are treated alike. Other columns are ignored.
     """
-    return _without_repeats(docs, [id_column], id_column, text_column, window).select(
+    return _without_repeats(docs, [], id_column, text_column, window).select(
         "row.*", "n_words", "n_removed", "kept_sha256", "kept_text")
 
 
@@ -101,11 +101,16 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def _without_repeats(docs: DataFrame, keep: list[str], id_column: str, text_column: str, window: int) -> DataFrame:
+    """``row`` holds the columns to keep. Without any it holds the id, and all steps can share one shuffle of the texts."""
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
-                       F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"))
+    row = [F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")] if keep else []
+    docs = repeated_spans(
+        docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), *row),
+        _words, window, [min(GRAM, window)])
+    if not keep:
+        docs = docs.withColumn("row", F.struct(F.col("id").alias(id_column)))
     row_type = docs.schema["row"].dataType.simpleString()
-    return repeated_spans(docs, _words, window, [min(GRAM, window)]).mapInArrow(
+    return docs.mapInArrow(
         _cut(window), f"row {row_type}, n_words long, n_removed long, kept_sha256 string, kept_text string")
 
 
