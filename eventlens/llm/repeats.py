@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import text_arrays as ta
+from eventlens.llm.staging import stage
 
 #: Values of all symbols of a block, and the first symbol of each row.
 Symbols = Callable[[ta.Block], tuple[np.ndarray, np.ndarray]]
@@ -54,10 +55,9 @@ def _seeds(symbols: Symbols, window: int, gram: int):
                     undecided = ta.covered(first, first + n[differs > 0], len(values))
                 run, run_end, anchor = ta.anchor_runs(hasher, firsts, window, gram, undecided)
                 row = np.searchsorted(firsts, run, side="right") - 1
-                around = hasher(run, run_end + (window - 1)) >> np.uint64(33)
                 yield pa.record_batch({
                     "anchor": ta.signed(anchor), "id": ids[block.first_row + row],
-                    "around": around.astype(np.int32), "span": (run - firsts[row]) << 32 | (run_end - run) << 1})
+                    "around": ta.signed(hasher(run, run_end + (window - 1))), "span": (run - firsts[row]) << 32 | (run_end - run) << 1})
     return seeds
 
 
@@ -83,8 +83,9 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, grams: Sequen
 
     1. Join the places of each anchor that several documents hold.
     2. Where every place of an anchor has the same symbols around it, all passages there are decided at once.
-    3. Where they differ, the passages get new anchors of the next, longer size in ``grams``. Longer anchors stand for
-       fewer passages each, and fewer of them have different surroundings.
+    3. Where they differ, places with equal surroundings form a class. Its first document stands for it, and the others
+       repeat that one. Passages of the first documents get new anchors of the next, longer size in ``grams``. Longer
+       anchors stand for fewer passages each, and fewer of them have different surroundings.
     4. What still differs after the last size is compared passage by passage.
 
     A passage that a third of all documents share costs one row for each place where it stands. Anchors are
@@ -92,13 +93,15 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, grams: Sequen
     """
     texts = docs.select("id", "text").where("id is not null and text is not null")
     for k, gram in enumerate(grams):
-        places = texts.mapInArrow(_seeds(symbols, window, gram), "anchor long, id long, around int, span long")
+        places = texts.mapInArrow(_seeds(symbols, window, gram), "anchor long, id long, around long, span long")
         shared = places.groupBy("anchor").agg(
             F.min("id").alias("first_id"), F.max("id").alias("last_id"),
             F.min("around").alias("low"), F.max("around").alias("high"),
-        ).where("first_id < last_id").selectExpr("anchor", "first_id", "cast(low <> high as int) as differs")
-        docs = _with_spans(
-            docs, places.join(shared, "anchor").where("differs = 1 or id > first_id").selectExpr("id", "span | differs as span"), k)
+        ).where("first_id < last_id").selectExpr("anchor", "first_id", "low <> high as differs")
+        found = stage(places.join(shared, "anchor").where("differs or id > first_id").drop("first_id"))
+        classes = found.where("differs").groupBy("anchor", "around").agg(F.min("id").alias("first_id"))
+        docs = _with_spans(docs, found.where("not differs").select("id", "span").union(
+            found.where("differs").join(classes, ["anchor", "around"]).selectExpr("id", "span | cast(id = first_id as int) as span")), k)
         # rows without spans are left out by the tasks: a filter here would keep Spark from reusing the shuffle of the texts
         texts = docs.select("id", "text", F.col(f"spans_{k}").alias("spans"))
 
