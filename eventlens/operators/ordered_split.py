@@ -10,7 +10,7 @@ training row -- by histogram refinement:
 * per column, a few aggregate passes count rows per value bucket between the
   current bounds (``groupBy(bucket).count()``, at most ``BUCKETS`` (65,536) rows to
   the driver) and narrow the bounds to the bucket that holds the target rank;
-  each pass scans the order columns;
+  each pass scans the order columns and leaves out row groups beyond the bounds;
 * once a column's value is pinned, the search continues on the next column
   among the rows that share the pinned prefix.
 
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +59,21 @@ def ordinal(df: DataFrame, name: str) -> Column:
     raise TypeError(f"order column {name} has type {dtype}; use a date, timestamp or integer")
 
 
+def native_value(df: DataFrame, name: str, value: int) -> Column:
+    """The value of column ``name`` whose ``ordinal`` is ``value``.
+
+    Comparing the column itself with it, rather than its ordinal, lets the scan skip row groups."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.DateType):
+        return F.date_from_unix_date(F.lit(value))
+    if isinstance(dtype, T.TimestampNTZType):
+        # from text, as no session time zone is involved there
+        return F.lit(str(datetime(1970, 1, 1) + timedelta(microseconds=value))).cast(dtype)
+    if isinstance(dtype, T.TimestampType):
+        return F.timestamp_micros(F.lit(value))
+    return F.lit(value)
+
+
 @dataclass(frozen=True)
 class Cut:
     """Where the split falls: rows with key below ``key`` are train, above
@@ -71,16 +87,17 @@ class Cut:
     ties_train: int
 
 
-def _kth_value(df: DataFrame, v: Column, k: int) -> tuple[int, int, int]:
-    """k-th smallest (1-based) value of the long column ``v`` in ``df``.
+def _kth_value(df: DataFrame, name: str, k: int) -> tuple[int, int, int]:
+    """Ordinal of the k-th smallest (1-based) value of column ``name`` in ``df``.
 
     Returns (value, rows below the value, rows equal to the value)."""
+    v = ordinal(df, name)
     bounds = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     below = 0
     while lo < hi:
         width = max(1, math.ceil((hi - lo + 1) / BUCKETS))
-        part = df.where((v >= lo) & (v <= hi))
+        part = df.where(F.col(name).between(native_value(df, name, lo), native_value(df, name, hi)))
         hist = (part.groupBy(F.floor((v - F.lit(lo)) / F.lit(width)).alias("b"))
                 .agg(F.count(F.lit(1)).alias("c"), F.min(v).alias("lo"), F.max(v).alias("hi"))
                 .orderBy("b").collect())
@@ -93,7 +110,7 @@ def _kth_value(df: DataFrame, v: Column, k: int) -> tuple[int, int, int]:
             seen += row["c"]
         else:
             raise ValueError("rank beyond the row count")
-    equal = df.where(v == lo).count()
+    equal = df.where(F.col(name) == native_value(df, name, lo)).count()
     return lo, below, equal
 
 
@@ -104,15 +121,14 @@ def find_cut(df: DataFrame, order_by: Sequence[str], test_size: float = 0.2) ->
     n_train = n - n_test
     if n_train <= 0 or n_test <= 0:
         raise ValueError(f"a split of {n} rows at test size {test_size} leaves an empty part")
-    cols = [ordinal(df, c) for c in order_by]
     rest = df
     k = n_train
     key = []
-    for c in cols:
+    for c in order_by:
         value, below, equal = _kth_value(rest, c, k)
         key.append(value)
         k -= below
-        rest = rest.where(c == value)
+        rest = rest.where(F.col(c) == native_value(df, c, value))
     return Cut(n=n, n_train=n_train, key=tuple(key), ties=equal, ties_train=k)
 
 

@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from eventlens.operators.ordered_split import find_cut, label_split, ordered_holdout
+from pyspark.sql import functions as F
+
+from eventlens.operators.ordered_split import find_cut, label_split, native_value, ordered_holdout, ordinal
 
 
 def brute_force(pdf, order, test_size):
@@ -63,3 +65,20 @@ def test_timestamp_order_is_time_zone_free(spark):
         assert out["2020-03-08 03:30:00"] == "test" and out["2020-03-08 03:00:00"] == "train"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_range_filters_reach_the_scan(spark, small):
+    ticks = spark.read.parquet(f"{small}/ticks.parquet")
+    plan = ticks.where(F.col("ts") <= native_value(ticks, "ts", 1_704_067_200_000_001))._jdf.queryExecution().toString()
+    assert "LessThanOrEqual(ts,2024-01-01T00:00:00.000001)" in plan
+
+
+@pytest.mark.parametrize("value", ["DATE'1969-12-30'", "TIMESTAMP_NTZ'1969-12-31 23:59:59.999999'", "TIMESTAMP'2020-03-08 02:30:00Z'", "-7L"])
+def test_native_value_reverses_ordinal(spark, value):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql(f"SELECT {value} AS v")
+        number = df.select(ordinal(df, "v")).first()[0]
+        assert df.where(F.col("v") == native_value(df, "v", number)).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
