@@ -4,13 +4,17 @@ Features are the words, neighbouring pairs and pairs with one word between them,
 places. Every feature has a learning rate of its own, and the L1 penalty leaves all but a few weights at zero. So
 the weights are small enough to send to every task, whatever the size of the corpus.
 
-Training runs in parallel: each part of the labelled documents trains from the common weights, and the results are
-averaged. This is repeated ``PASSES`` times.
+Training runs in parallel: each part of the labelled documents trains from the common state, and the changes of all
+parts are added up for each feature. This is repeated ``PASSES`` times. The L1 penalty is held against the common
+gradient sums, so a word that is rare in every part is learnt if all parts together have enough documents with it.
+Weights are averaged by how much each part has learnt about the feature. Added up, they would overshoot, since every
+part corrects the same errors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +51,18 @@ def _features(block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(places)
 
 
-def _train(weights: np.ndarray):
+def _weights(sums: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """The proximal step: weights from the gradient sums and the sums of squared gradients."""
+    return np.where(np.abs(sums) > L1, (np.sign(sums) * L1 - sums) / ((SMOOTHING + np.sqrt(squares)) / RATE + L2), 0.0)
+
+
+def _start_squares(sums: np.ndarray) -> np.ndarray:
+    return np.where(np.abs(sums) > L1, 1.0, 0.0)
+
+
+def _train(start: np.ndarray):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # start where the common weights are the solution of the proximal step
-        squares = np.where(weights != 0, 1.0, 0.0)
-        sums = -weights * ((SMOOTHING + np.sqrt(squares)) / RATE + L2) - np.sign(weights) * L1
-        seen = 0
+        sums, squares = start.copy(), _start_squares(start)
         for batch in batches:
             labels = batch.column("label").to_numpy(zero_copy_only=False)
             for block in ta.text_blocks(batch.column("text")):
@@ -62,30 +72,57 @@ def _train(weights: np.ndarray):
                 for k in range(len(block)):
                     at = np.unique(place[bounds[k]:bounds[k + 1]])
                     s, q = sums[at], squares[at]
-                    w = np.where(np.abs(s) > L1, (np.sign(s) * L1 - s) / ((SMOOTHING + np.sqrt(q)) / RATE + L2), 0.0)
+                    w = _weights(s, q)
                     error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[block.first_row + k]
                     sums[at] = s + error - (np.sqrt(q + error * error) - np.sqrt(q)) / RATE * w
                     squares[at] = q + error * error
-                seen += len(block)
-        if seen:
-            w = np.where(np.abs(sums) > L1, (np.sign(sums) * L1 - sums) / ((SMOOTHING + np.sqrt(squares)) / RATE + L2), 0.0)
-            used = np.flatnonzero(w)
-            yield pa.record_batch({"place": used, "weight": w[used], "rows": np.full(len(used), float(seen))})
+        used = np.flatnonzero(sums != start)
+        learnt = np.sqrt(squares[used]) - np.sqrt(_start_squares(start[used]))
+        columns = {"start": start[used], "change": sums[used] - start[used], "learnt": learnt,
+                   "weighted": learnt * _weights(sums[used], squares[used])}
+        yield pa.record_batch({"place": used.astype(np.int32)} | {k: v.astype(np.float32) for k, v in columns.items()})
     return train
 
 
+@contextmanager
+def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that begin in here drop their shuffle files when they end, so the passes do not pile them up."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def train_weights(texts: DataFrame) -> np.ndarray:
     """Weights from ``texts(text, label)`` with labels 0 and 1. Without rows, all weights are 0."""
     texts = texts.where("text is not null and label in (0, 1)")
     rows = texts.count()
     texts = stage(texts.repartition(rows // PART_ROWS + 1))
-    weights = np.zeros(1 << BITS)
-    for _ in range(PASSES if rows else 0):
+    weights, sums = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    for k in range(PASSES if rows else 0):
         # at most 2**BITS rows, however many documents there are
-        learnt = texts.mapInArrow(_train(weights), "place long, weight double, rows double").groupBy("place").agg(
-            F.sum(F.col("weight") * F.col("rows")).alias("weight")).toPandas()
-        weights = np.zeros(1 << BITS)
-        weights[learnt["place"]] = learnt["weight"] / rows
+        with _brief_shuffles(texts.sparkSession):
+            learnt = texts.mapInArrow(_train(sums), "place int, start float, change float, learnt float, weighted float").groupBy(
+                "place", "start").agg(*(F.sum(c).alias(c) for c in ("change", "learnt", "weighted"))).where(
+                (F.abs("start") > L1) | (F.abs(F.col("start") + F.col("change")) > L1)).toPandas()
+        # a weight of 0 stays where the common sum is within L1; others stay where no part has learnt anything
+        place, total = learnt["place"].to_numpy(), (learnt["start"] + learnt["change"]).to_numpy()
+        evidence = learnt["learnt"].to_numpy()
+        new = np.where(evidence > 0, learnt["weighted"] / np.where(evidence > 0, evidence, 1), weights[place])
+        untouched = weights != 0
+        untouched[place] = False
+        weights = np.where(untouched, weights, 0.0)
+        weights[place] = new
+        # start where the common weights are the solution of the proximal step
+        sums = -weights * ((SMOOTHING + (weights != 0)) / RATE + L2) - np.sign(weights) * L1
+        if k:
+            # No part alone could pass L1, but all together do: the next document with the feature moves its weight.
+            # The first pass is left out, as its sums are mostly of errors from before anything was learnt.
+            waiting = new == 0
+            sums[place[waiting]] = np.sign(total[waiting]) * L1 * (np.abs(total[waiting]) > L1)
     return weights
 
 

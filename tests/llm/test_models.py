@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from eventlens.llm import toxicity
 from eventlens.llm.language_id import ByteNetwork, document_languages, identify_languages
 from eventlens.llm.toxicity import score_texts, train_weights
 
@@ -19,6 +20,21 @@ def test_insults_are_learnt_from_labels(spark):
     assert scores[1] > 0.5 > 0.3 > scores[2] and scores[3] == scores[None]
 
 
+def test_rare_insults_are_learnt_across_parts(spark, monkeypatch):
+    # made-up texts: no part of them holds enough documents with the rare insult to learn it alone
+    monkeypatch.setattr(toxicity, "PART_ROWS", 300)
+    rng = random.Random(5)
+    words = ["the", "of", "tree", "house", "walks", "green", "seven"]
+    insult = lambda k: ["numskull"] if k % 440 == 0 else ["blockhead"] if k % 4 == 0 else []
+    rows = [(" ".join(rng.choices(words, k=40) + insult(k)), int(k % 4 == 0)) for k in range(3400)]
+    rng.shuffle(rows)
+    weights = train_weights(spark.createDataFrame(rows, "text string, label int"))
+    plain = " ".join(words * 5)
+    texts = spark.createDataFrame([(1, f"{plain} numskull"), (2, f"{plain} blockhead"), (3, plain)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_texts(texts, weights).collect()}
+    assert scores[1] > 0.5 > scores[3] and scores[2] > 0.5
+
+
 def test_gradients_equal_finite_differences():
     network = ByteNetwork(3)
     network.w = {k: v.astype(np.float64) for k, v in network.w.items()}
