@@ -26,14 +26,53 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+_MIT = """
+permission is hereby granted free of charge to any person obtaining a copy of this {4} and associated documentation files
+[the software] to deal in the software without restriction including without limitation the rights to use copy modify merge
+publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so
+subject to the following conditions
+the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or
+substantial portions of the software
+the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of
+merchantability fitness for a particular purpose and noninfringement in no event shall the {6} be liable for any claim
+damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the
+software or the use or other dealings in the software"""
+
+#: With two or three conditions, numbered or not.
+_BSD = """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following
+conditions are met
+[1] [a] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+[2] [b] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following
+disclaimer in the documentation and or other materials provided with the distribution
+[[3] [c] neither the name of {16} may be used to endorse or promote products derived from this software without specific prior
+written permission]
+this software is provided by {12} as is and any express or implied warranties including but not limited to the implied
+warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be liable for any
+direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute
+goods or services loss of use data or profits or business interruption however caused and on any theory of liability whether in
+contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software even if
+advised of the possibility of such damage"""
+
+_GPL = "the gnu general public license [as published by the free software foundation] [either] version"
+_GPL_HEADER = f"redistribute it and or modify it under the terms of {_GPL}"
+_CREATIVE_COMMONS = "licensed under [a] [the] creative commons attribution"
+
 #: Notices with optional and replaceable parts, and their labels.
 TEMPLATES = [
-    ("permission is hereby granted free of charge to any person obtaining a copy of this {4} and associated documentation files", "mit"),
+    (_MIT, "mit"),
     ("licensed under the apache license version 2 0 [the license] you may not use this {3} except in compliance with the license", "apache-2"),
-    ("licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 2", "gpl-2"),
-    ("licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version 3", "gpl-3"),
-    ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "bsd"),
-    ("licensed under [a] [the] creative commons attribution [noncommercial] {2} international license", "cc-by"),
+    (f"licensed under [the terms of] {_GPL} 2", "gpl-2"),
+    (f"licensed under [the terms of] {_GPL} 3", "gpl-3"),
+    (f"{_GPL_HEADER} 2", "gpl-2"),
+    (f"{_GPL_HEADER} 3", "gpl-3"),
+    (_BSD, "bsd"),
+    (f"{_CREATIVE_COMMONS} 4 0 international license", "cc-by"),
+    (f"{_CREATIVE_COMMONS} noncommercial 4 0 international license", "cc-by-nc"),
+    (f"{_CREATIVE_COMMONS} sharealike 4 0 international license", "cc-by-sa"),
+    (f"{_CREATIVE_COMMONS} noderivatives 4 0 international license", "cc-by-nd"),
+    (f"{_CREATIVE_COMMONS} noncommercial sharealike 4 0 international license", "cc-by-nc-sa"),
+    (f"{_CREATIVE_COMMONS} noncommercial noderivatives 4 0 international license", "cc-by-nc-nd"),
 ]
 
 START_WORDS = 2

@@ -47,6 +47,48 @@ def test_licenses(spark):
     assert found == {0: (2, 1, 6, "mit", "mit"), 1: (0, None, None, "", "gpl-3"), 2: (0, None, None, "", ""), 3: (1, 0, 0, "cc-by-nc", "cc-by-nc")}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
+merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished
+to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
+FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
+WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in
+the documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def test_mandatory_wording_decides_the_license(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    gpl = ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+           "Foundation, either version {} of the License, or (at your option) any later version.")
+    third = BSD[BSD.index("3. Neither"):BSD.index("THIS SOFTWARE")]
+    # the altered conditions are made up for this test
+    cases = [(commons.format(kind), label) for kind, label in (
+        ("", "cc-by"), ("-NonCommercial", "cc-by-nc"), ("-ShareAlike", "cc-by-sa"), ("-NoDerivatives", "cc-by-nd"),
+        ("-NonCommercial-ShareAlike", "cc-by-nc-sa"), ("-NonCommercial-NoDerivatives", "cc-by-nc-nd"))]
+    cases += [(gpl.format(2), "gpl-2"), (gpl.format(3), "gpl-3"), (MIT, "mit"), (BSD, "bsd"), (BSD.replace(third, ""), "bsd"),
+              (MIT.replace("conditions:", "conditions: The Software shall be used for Good, not Evil."), ""),
+              (MIT.replace("sublicense, and/or sell", "and sublicense"), ""), (BSD.replace("2. Redis", "2. Military use is forbidden. Redis"), "")]
+    rows = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in find_licenses(rows).collect()} == {k: label for k, (_, label) in enumerate(cases)}
+
+
 def test_best_fit_takes_the_tightest_allowed_sequence():
     # the fourth piece fits tightest beside the first, but that one holds a copy of it
     assert best_fit([7, 6, 5, 3], [0, 1, 2, 3], [9, 1, 2, 9], capacity=10, per_source=2) == [0, 1, 2, 1]
