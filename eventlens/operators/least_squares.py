@@ -405,7 +405,7 @@ def _summarise(mom: dict, res: dict, spec: FitSpec) -> dict | None:
     cov_z = None
     if cov_kind == "classical" and n > r and ssr is not None:
         cov_z = (ssr / (n - r)) * Bz
-    elif cov_kind == "hc3" and n > q and n_lev1 == 0:
+    elif cov_kind == "hc3" and n > p + 1 and n_lev1 == 0:
         Mz = np.zeros((p + 1, p + 1))
         Mz[0, 0] = float(res["sw"])
         for j in range(p):

@@ -10,15 +10,21 @@ tick cleaning.
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions import event_flag
+from eventlens.functions.distributions import t_two_sided
+from eventlens.functions.features import EVENT_END, EVENT_START
 from eventlens.operators.least_squares import fit
 from eventlens.operators.ordered_split import find_cut, label_split
 from eventlens.operators.rolling import trailing_simple_regression
 from eventlens.plans.ticks import BENCHMARK_INSTRUMENT, daily_returns
-from eventlens.session import materialize
+from eventlens.session import materialize, ship_package
 
 MODEL_ORDER = ["trade_date", "instrument_id"]
 FEATURES = ["bench_ret", "event"]
@@ -225,3 +231,48 @@ def rolling_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trailing_simple_regression(
         market_model_rows(spark, tables_dir), key="instrument_id", date_col="trade_date",
         y="ret", x="bench_ret", months=12, min_rows=60)
+
+
+# ---------------------------------------------------------------------------
+# abnormal returns of the event period
+
+
+@F.pandas_udf(T.DoubleType())
+def _t_two_sided(t: pd.Series, df: pd.Series) -> pd.Series:
+    return pd.Series([None if pd.isna(x) else t_two_sided(x, n) for x, n in zip(t, df)], dtype="float64")
+
+
+def abnormal_returns(rows: DataFrame, start: dt.date = EVENT_START, end: dt.date = EVENT_END) -> DataFrame:
+    """Per instrument, the sum of its returns from ``start`` to ``end`` beyond what its earlier relation to the benchmark predicts.
+
+    The relation is a line fitted to all rows before ``start``. The error is that of a forecast: it grows with the number
+    of days predicted and with their distance from the days the line was fitted to. Both come from one pass over the rows.
+    Instruments need 3 earlier rows, a benchmark that varies among them, and a row in the period.
+    """
+    ship_package(rows.sparkSession)
+    day = F.col("trade_date")
+    rows = rows.where(day <= F.lit(end)).select("instrument_id", *(
+        F.when(when, F.col(c)).alias(name) for when, c, name in [
+            (day < F.lit(start), "ret", "y"), (day < F.lit(start), "bench_ret", "x"),
+            (day >= F.lit(start), "ret", "event_y"), (day >= F.lit(start), "bench_ret", "event_x")]))
+    sums = rows.groupBy("instrument_id").agg(
+        F.count("y").alias("n_before"), F.count("event_y").alias("n_event"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
+        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"), F.covar_pop("x", "y").alias("cxy"), F.max("x").alias("high"),
+        F.min("x").alias("low"), F.sum("event_y").alias("event_y"), F.sum("event_x").alias("event_x")).where(
+        "n_before >= 3 and n_event > 0 and high > low")
+    n, m = F.col("n_before"), F.col("n_event")
+    fitted = sums.withColumn("beta", F.col("cxy") / F.col("vx")).withColumn("alpha", F.col("my") - F.col("beta") * F.col("mx"))
+    left = F.col("vy") - F.col("beta") * F.col("cxy")
+    # a sum of squares within rounding of 0 is 0
+    variance = F.when(left > 1e-13 * F.col("vy"), n * left / (n - 2)).otherwise(0.0)
+    spread = m + m * m / n + F.pow(F.col("event_x") - m * F.col("mx"), 2) / (n * F.col("vx"))
+    result = fitted.select("instrument_id", "n_before", "n_event", "alpha", "beta",
+                           (F.col("event_y") - m * F.col("alpha") - F.col("beta") * F.col("event_x")).alias("abnormal_return"),
+                           F.sqrt(variance * spread).alias("std_err"))
+    result = result.withColumn("t", F.when(F.col("std_err") > 0, F.col("abnormal_return") / F.col("std_err")))
+    return result.withColumn("p_value", _t_two_sided("t", (n - 2).cast("double")))
+
+
+def event_abnormal_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instrument, the return over the event period beyond what its earlier relation to the benchmark predicts."""
+    return abnormal_returns(market_model_rows(spark, tables_dir))

@@ -194,8 +194,12 @@ def write_ingested(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the panel table, and the files that ingestion rejected with their reasons."""
     cells = _cells(spark, tables_dir)
     wb.ingest(cells).write.mode("overwrite").parquet(f"{out_dir}/panel")
-    (wb.validation(cells).where(F.col("reason") == "duplicate_header")
-     .write.mode("overwrite").parquet(f"{out_dir}/rejected"))
+    wb.rejections(cells).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+
+
+def workbook_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The workbooks that ingestion rejects, with their names and the reason."""
+    return wb.rejections(_cells(spark, tables_dir))
 
 
 def workbook_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

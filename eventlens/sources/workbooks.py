@@ -139,6 +139,11 @@ def ingest(cells: DataFrame) -> DataFrame:
     return typed_rows(cells).join(ok, "file_id", "left_semi")
 
 
+def rejections(cells: DataFrame) -> DataFrame:
+    """The workbooks that :func:`ingest` leaves out, one row each with its name and the reason."""
+    return files(cells).where("duplicate_header").select("file_id", "file_name", F.lit("duplicate_header").alias("reason"))
+
+
 def validation(cells: DataFrame) -> DataFrame:
     """Per file: kind, data rows, bad required cells, status and reason.
 
