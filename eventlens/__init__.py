@@ -13,8 +13,8 @@ Layout:
 * ``functions``  -- column expressions (event windows, log counts, names) and
                     the small distribution helpers used for p-values.
 * ``operators``  -- reusable relational building blocks: exact ordered splits,
-                    grouped least squares, residual diagnostics, rolling fits,
-                    snapshot upserts.
+                    grouped least squares, residual diagnostics, rolling fits, and
+                    moments that several models share.
 * ``plans``      -- the named jobs (tick cleaning, panels, model runs).
 * ``streaming``  -- Structured Streaming versions of the merge jobs.
 """

@@ -6,7 +6,6 @@ from eventlens.functions.features import (
     KNOWN_INDICATORS,
     event_flag,
     in_window,
-    is_finite,
     log_count,
     month_index,
     month_start,
@@ -16,6 +15,6 @@ from eventlens.functions.features import (
 
 __all__ = [
     "EVENT_END", "EVENT_START", "KNOWN_INDICATORS", "event_flag", "in_window",
-    "is_finite", "log_count", "month_index", "month_start",
+    "log_count", "month_index", "month_start",
     "normalise_indicator", "strip_ws",
 ]

@@ -67,8 +67,3 @@ def month_index(c: str | Column) -> Column:
     c = F.to_date(col_of(c))
     return ((F.year(c) - 1970) * 12 + F.month(c) - 1).cast("int")
 
-
-def is_finite(c: str | Column) -> Column:
-    """Non-null, not NaN and not infinite."""
-    c = col_of(c).cast("double")
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))

@@ -1,2 +1,2 @@
 """Relational building blocks: exact ordered splits, grouped least squares,
-residual diagnostics, rolling fits and snapshot upserts."""
+residual diagnostics, rolling fits, and moments that several models share."""

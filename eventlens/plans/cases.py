@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions import event_flag, log_count, month_start
-from eventlens.operators import snapshots
 from eventlens.sources import read_table
+from eventlens.sources.batches import store_batch, stored_rows
 
 KEY = ["area_id", "report_date"]
-MERGED_COLUMNS = ["area_id", "report_date", "report_id", "new_cases", "new_deaths",
-                  "reported_at", "source", "n_reports"]
 
 
 def _best(df: DataFrame) -> F.Column:
@@ -37,21 +35,16 @@ def case_report_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_reports(read_table(spark, tables_dir, "case_reports"))
 
 
-def _combine_merged(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy(*KEY)
-            .agg(F.max(F.struct("reported_at", "report_id", "new_cases", "new_deaths", "source")).alias("b"),
-                 F.sum("n_reports").cast("int").alias("n_reports"))
-            .select(*KEY, "b.report_id", "b.new_cases", "b.new_deaths", "b.reported_at",
-                    "b.source", "n_reports"))
+def merge_reports(spark: SparkSession, reports: DataFrame, table_dir: str, batch: int | str) -> DataFrame:
+    """Add a batch of reports to the table of latest reports, and return that table.
 
-
-def merge_reports(spark: SparkSession, reports: DataFrame, table_dir: str,
-                  version: int | None = None) -> DataFrame:
-    """Upsert a batch of reports into the latest-reports table by area and
-    date.  Each batch is merged once (streams pass their batch id), so report
-    counts add up across batches.  Returns the table after the merge."""
-    snapshots.upsert(spark, table_dir, latest_reports(reports), _combine_merged, version)
-    return snapshots.read_current(spark, table_dir)
+    Merging the same reports again changes nothing: a report counts once, whatever batches hold it.
+    """
+    schema = ("report_id long, area_id long, report_date date, new_cases long, new_deaths long, "
+              "reported_at timestamp_ntz, source string")
+    columns = ("report_id", "area_id", "report_date", "new_cases", "new_deaths", "reported_at", "source")
+    store_batch(reports.select(*columns), table_dir, batch)
+    return latest_reports(stored_rows(spark, table_dir, schema).dropDuplicates(["report_id"]))
 
 
 def market_month_cases(merged: DataFrame, areas: DataFrame) -> DataFrame:
@@ -152,11 +145,3 @@ SELECT m.area_id, raw.n_reports, count(*) AS n_area_days,
        raw.n_late
 FROM m JOIN raw USING (area_id) GROUP BY m.area_id, raw.n_reports, raw.n_late
 """
-
-RESULT_SQL = {
-    "case_report_merge": "CASE_REPORT_MERGE_SQL",
-    "monthly_case_counts": "MONTHLY_CASE_COUNTS_SQL",
-    "event_indicator": "EVENT_INDICATOR_SQL",
-    "log_counts": "LOG_COUNTS_SQL",
-    "case_correction_report": "CASE_CORRECTION_REPORT_SQL",
-}

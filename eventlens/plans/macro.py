@@ -11,34 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import KNOWN_INDICATORS, month_index, normalise_indicator
-from eventlens.operators import snapshots
 from eventlens.sources import read_table
+from eventlens.sources.batches import store_batch, stored_rows
 
 KEY = ["area_id", "indicator", "period"]
 
 
-def _vintage_state(releases: DataFrame) -> DataFrame:
-    """Per key: the best version (highest vintage, earliest release of it)
-    and the set of vintages seen -- the mergeable state of the latest table."""
-    r = releases.select("area_id", normalise_indicator("indicator").alias("indicator"),
-                        "period", "vintage", "released_at", "value")
-    return _combine_state(r.select(*KEY, F.struct((-F.col("vintage")).alias("nv"), "released_at", "value").alias("best"),
-                                   F.array("vintage").alias("vintages")))
-
-
-def _combine_state(state: DataFrame) -> DataFrame:
-    return state.groupBy(*KEY).agg(
-        F.min("best").alias("best"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("vintages")))).alias("vintages"))
-
-
-def _present(state: DataFrame) -> DataFrame:
-    return state.select(
-        *KEY, F.col("best.value").alias("value"), (-F.col("best.nv")).cast("int").alias("vintage"),
-        F.col("best.released_at").alias("released_at"),
-        F.size("vintages").cast("int").alias("n_vintages"))
-
-
 def latest_vintages(releases: DataFrame) -> DataFrame:
     """One row per area, normalised indicator and period, from the highest
     vintage (resends counted once), with the count of distinct vintages."""
@@ -55,14 +33,14 @@ def macro_vintage_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_vintages(read_table(spark, tables_dir, "macro_releases"))
 
 
-def merge_releases(spark: SparkSession, releases: DataFrame, table_dir: str,
-                   version: int | None = None) -> DataFrame:
-    """Upsert releases into the latest-values table: new keys are inserted,
-    older vintages replaced; merging the same releases again changes nothing.
-    Returns the table after the merge."""
-    incoming = _vintage_state(releases)
-    snapshots.upsert(spark, table_dir, incoming, _combine_state, version)
-    return _present(snapshots.read_current(spark, table_dir))
+def merge_releases(spark: SparkSession, releases: DataFrame, table_dir: str, batch: int | str) -> DataFrame:
+    """Add a batch of releases to the table of latest values, and return that table.
+
+    New keys are inserted and older vintages replaced. Merging the same releases again changes nothing.
+    """
+    schema = "area_id long, indicator string, period date, value double, vintage int, released_at timestamp_ntz"
+    store_batch(releases.select("area_id", "indicator", "period", "value", "vintage", "released_at"), table_dir, batch)
+    return latest_vintages(stored_rows(spark, table_dir, schema))
 
 
 def market_changes(latest: DataFrame, areas: DataFrame) -> DataFrame:
@@ -144,9 +122,3 @@ SELECT indicator AS raw_indicator, {NORMALISED_INDICATOR_SQL} AS normalised,
        count(*) AS n_releases
 FROM macro_releases GROUP BY indicator
 """
-
-RESULT_SQL = {
-    "macro_vintage_merge": "MACRO_VINTAGE_MERGE_SQL",
-    "macro_lag2_changes": "MACRO_LAG2_CHANGES_SQL",
-    "indicator_name_audit": "INDICATOR_NAME_AUDIT_SQL",
-}

@@ -356,15 +356,3 @@ __all__ = [
     "cleaned_ticks", "quarantined_ticks", "daily_bars", "returns_from_daily",
     "monthly_from_daily", "write_tick_tables", "write_daily_table", "write_split", "event_flag",
 ]
-
-RESULT_SQL = {
-    "tick_cleaning": "CLEANED_TICKS_SQL",
-    "daily_closes": "DAILY_CLOSES_SQL",
-    "daily_returns": "DAILY_RETURNS_SQL",
-    "monthly_index_returns": "MONTHLY_INDEX_RETURNS_SQL",
-    "date_window": "DATE_WINDOW_SQL",
-    "late_tick_report": "LATE_TICK_REPORT_SQL",
-    "duplicate_tick_report": "DUPLICATE_TICK_REPORT_SQL",
-    "tick_split_sizes": "TICK_SPLIT_SIZES_SQL",
-    "tick_holdout": "TICK_HOLDOUT_SQL",
-}

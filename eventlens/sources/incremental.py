@@ -1,82 +1,40 @@
 """Incremental ingestion of newly arrived workbooks into the panel table.
 
-The panel table is a folder of *runs*; each run is a Parquet folder
-``run=<number>-<id>`` written by one ingestion and committed by the
-``_SUCCESS`` marker Spark writes when the write job commits.  A run that
-stopped before committing has no marker and is ignored by every reader, so
-no file is ever half-visible; the next run simply writes a new folder.
-
-A run ingests only files whose ``file_id`` is in no committed run (an
-anti-join on file ids), so batches may arrive in any order and repeat files.
+A run writes the panel rows of its new files, then the list of these files with the reason for those it rejects. Only listed
+files count. So a run that stops half-way leaves nothing that a reader sees, and its files are new to the next run. Batches may
+arrive in any order and repeat files.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.sources import workbooks as wb
+from eventlens.sources.batches import store_batch, stored_rows
 
-_RUN = re.compile(r"run=(\d+)-[0-9a-f]+$")
 CELL_KEY = ["file_id", "sheet_index", "row_index", "col_index"]
+FILES = "file_id long, file_name string, reason string"
+PANEL = ("file_id long, file_name string, source_row int, date date, index_return double, retail_sales_change_lag2 double, "
+         "repo_rate_change_lag2 double, unemployment_change_lag2 double, pmi_change_lag2 double, benchmark_return double, "
+         "monthly_average double, new_confirmed_cases long, new_confirmed_deaths long")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
-
-
-def committed_runs(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    """(number, path) of every committed run, oldest first."""
-    fs, jpath, jvm = _fs(spark, table_dir)
-    if not fs.exists(jpath):
-        return []
-    runs = []
-    for st in fs.listStatus(jpath):
-        m = _RUN.search(st.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            runs.append((int(m.group(1)), st.getPath().toString()))
-    return sorted(runs)
-
-
-def read_panel(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """All committed rows of the panel table (None before the first run)."""
-    runs = committed_runs(spark, table_dir)
-    if not runs:
-        return None
-    return spark.read.parquet(*[p for _, p in runs]).select(*wb.PANEL_COLUMNS)
-
-
-def ingested_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """File ids already in the table."""
-    panel = read_panel(spark, table_dir)
-    return None if panel is None else panel.select("file_id").distinct()
-
-
-def run_path(spark: SparkSession, table_dir: str) -> str:
-    """The folder of the next run: numbered after the committed runs, with a
-    fresh suffix so it never collides with a stopped attempt."""
-    runs = committed_runs(spark, table_dir)
-    number = runs[-1][0] + 1 if runs else 1
-    return f"{table_dir.rstrip('/')}/run={number:06d}-{uuid.uuid4().hex[:12]}"
+def handled_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every file that a run has finished, with the reason if it was rejected."""
+    return stored_rows(spark, f"{table_dir}/files", FILES)
 
 
-def new_file_rows(spark: SparkSession, cells: DataFrame, table_dir: str) -> DataFrame:
-    """Typed panel rows of the files in ``cells`` that the table lacks."""
-    cells = cells.dropDuplicates(CELL_KEY)
-    seen = ingested_files(spark, table_dir)
-    if seen is not None:
-        cells = cells.join(seen, "file_id", "left_anti")
-    return wb.ingest(cells)
+def read_panel(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The panel rows of all handled files."""
+    return stored_rows(spark, f"{table_dir}/panel", PANEL).join(
+        handled_files(spark, table_dir).select("file_id", "batch"), ["file_id", "batch"], "left_semi").select(*wb.PANEL_COLUMNS)
 
 
-def ingest_new_files(spark: SparkSession, cells: DataFrame, table_dir: str) -> str:
-    """Append the rows of newly arrived files as one committed run; returns
-    the run folder."""
-    path = run_path(spark, table_dir)
-    new_file_rows(spark, cells, table_dir).write.parquet(path)
-    return path
+def ingest_new_files(spark: SparkSession, cells: DataFrame, table_dir: str, run: int | str) -> None:
+    """Add the files in ``cells`` that no other run has handled. A run that was stopped can be repeated under its name."""
+    done = handled_files(spark, table_dir).where(F.col("batch") != str(run)).select("file_id")
+    new = cells.join(done, "file_id", "left_anti").dropDuplicates(CELL_KEY)
+    store_batch(wb.ingest(new), f"{table_dir}/panel", run)
+    names = new.groupBy("file_id").agg(F.min("file_name").alias("file_name"))
+    store_batch(names.join(wb.rejections(new).select("file_id", "reason"), "file_id", "left"), f"{table_dir}/files", run)

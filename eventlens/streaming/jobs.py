@@ -1,274 +1,75 @@
-"""Structured Streaming jobs: the merge and panel jobs kept current as data arrives.
+"""Structured Streaming jobs: the raw tables kept as they arrive, and the results that follow from them.
 
-Each job reads a landing folder of Parquet files in arrival order
-(``readStream`` with ``maxFilesPerTrigger``) and its ``foreachBatch`` sink
-upserts the batch into state tables partitioned by day or month (see
-:mod:`eventlens.streaming.upserts`).  The stream's checkpoint location
-records which files were processed, so a stopped job restarts where it left
-off; a batch replayed after a failure is harmless because every upsert is
-idempotent.
+A stream reads a landing folder of Parquet files in arrival order and stores each micro-batch under its batch id. Its
+checkpoint records which files it has read. A job that stops while it writes a batch writes the same batch again after
+its restart, in the same place, so no row is lost or doubled.
 
-State tables under a job's state folder:
-
-* ``ticks``   -- latest version of every tick, partitioned by the month of
-  ``ts``; a tick arriving days late lands in its own month;
-* ``daily``   -- daily bars, recomputed from ``ticks`` for the months a batch
-  touched;
-* ``monthly`` -- month-end closes and returns, recomputed for the touched
-  months and the months after them;
-* ``case_reports`` / ``cases`` -- distinct reports and the latest report per
-  area-day, partitioned by month of the report date;
-* ``releases`` / ``macro`` -- distinct releases and the latest vintage per
-  area, indicator and month, partitioned by month;
-* ``panel``   -- the monthly panel rebuilt from the small monthly, macro and case
-  tables after each batch, so a late tick or a revision reaches every panel
-  row it affects, lagged features included.
+The results are derived when they are read, by the same functions as those of the batch jobs. So a late tick, a correction
+or a revised release counts wherever it belongs, also if it moves a tick to another day. A report that is read often can
+be written out on a schedule of its own.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from eventlens.functions import month_start
-from eventlens.plans import cases as case_plans
-from eventlens.plans import macro as macro_plans
-from eventlens.plans import panel as panel_plans
-from eventlens.plans import ticks as tick_plans
-from eventlens.streaming.upserts import read_state, replace_partitions, table_exists, upsert_partitions
-
-TICK_SCHEMA = T.StructType([
-    T.StructField("tick_id", T.LongType()), T.StructField("instrument_id", T.LongType()),
-    T.StructField("ts", T.TimestampNTZType()), T.StructField("price", T.DoubleType()),
-    T.StructField("size", T.LongType()), T.StructField("venue", T.StringType()),
-    T.StructField("received_at", T.TimestampNTZType()),
-])
-TICK_STATE_SCHEMA = T.StructType(TICK_SCHEMA.fields + [T.StructField("month", T.DateType())])
-CASE_SCHEMA = T.StructType([
-    T.StructField("report_id", T.LongType()), T.StructField("area_id", T.LongType()),
-    T.StructField("report_date", T.DateType()), T.StructField("new_cases", T.LongType()),
-    T.StructField("new_deaths", T.LongType()), T.StructField("reported_at", T.TimestampNTZType()),
-    T.StructField("source", T.StringType()),
-])
-CASE_STATE_SCHEMA = T.StructType(CASE_SCHEMA.fields + [T.StructField("month", T.DateType())])
-RELEASE_SCHEMA = T.StructType([
-    T.StructField("release_id", T.LongType()), T.StructField("area_id", T.LongType()),
-    T.StructField("indicator", T.StringType()), T.StructField("period", T.DateType()),
-    T.StructField("value", T.DoubleType()), T.StructField("unit", T.StringType()),
-    T.StructField("vintage", T.IntegerType()), T.StructField("released_at", T.TimestampNTZType()),
-])
-
-
-def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
-                 files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of a landing folder, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(landing_dir))
-
-
-def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    """Start a ``foreachBatch`` query; ``availableNow`` processes what has
-    landed and stops, a processing-time trigger keeps running."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-# ---------------------------------------------------------------------------
-# ticks and daily bars
-
-
-def _latest_ticks(rows: DataFrame) -> DataFrame:
-    return tick_plans.latest_versions(rows.drop("month")).withColumn("month", month_start("ts"))
-
+from pyspark.sql.streaming import StreamingQuery
 
-def upsert_ticks(spark: SparkSession, batch: DataFrame, state_dir: str) -> list:
-    """Merge raw ticks into the tick state and recompute the daily bars of
-    the months they touch.  Returns the touched months."""
-    rows = batch.select(*TICK_SCHEMA.fieldNames()).withColumn("month", month_start("ts"))
-    months = upsert_partitions(spark, f"{state_dir}/ticks", rows, "month", _latest_ticks)
-    if months:
-        versions = read_state(spark, f"{state_dir}/ticks", TICK_STATE_SCHEMA).where(F.col("month").isin(months))
-        daily = tick_plans.daily_bars(tick_plans.cleaned_ticks(versions.drop("month")))
-        replace_partitions(spark, f"{state_dir}/daily", daily.withColumn("month", month_start("trade_date")),
-                           "month", months)
-        refresh_monthly(spark, state_dir, months)
-    return months
-
-
-def _shift_months(months: list, k: int) -> list:
-    out = []
-    for m in months:
-        y, mo = divmod(m.year * 12 + m.month - 1 + k, 12)
-        out.append(m.replace(year=y, month=mo + 1, day=1))
-    return out
-
-
-def refresh_monthly(spark: SparkSession, state_dir: str, months: list) -> None:
-    """Recompute the monthly closes and returns of the touched months and of
-    the months after them (whose return starts from a touched month's close),
-    from the daily bars of those months and the months before them."""
-    affected = sorted(set(months) | set(_shift_months(months, 1)))
-    needed = sorted(set(affected) | set(_shift_months(affected, -1)))
-    daily = (read_state(spark, f"{state_dir}/daily")
-             .where(F.col("month").isin(needed) & F.col("instrument_id").isNotNull()).drop("month"))
-    monthly = tick_plans.monthly_from_daily(daily).where(F.col("period").isin(affected))
-    replace_partitions(spark, f"{state_dir}/monthly", monthly, "period", affected)
+from eventlens.plans import cases, macro, panel, ticks
+from eventlens.sources.batches import store_batch, stored_rows
 
+SCHEMAS = {
+    "ticks": "tick_id long, instrument_id long, ts timestamp_ntz, price double, size long, venue string, received_at timestamp_ntz",
+    "case_reports": "report_id long, area_id long, report_date date, new_cases long, new_deaths long, reported_at timestamp_ntz, source string",
+    "macro_releases": "release_id long, area_id long, indicator string, period date, value double, unit string, vintage int, "
+                      "released_at timestamp_ntz",
+}
 
-def monthly_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained monthly closes and returns per instrument."""
-    return read_state(spark, f"{state_dir}/monthly").where(F.col("instrument_id").isNotNull()) \
-        .select("instrument_id", "period", "month_close", "ret", "avg_close", "n_days")
 
+def store_stream(spark: SparkSession, table: str, landing_dir: str, state_dir: str, checkpoint: str,
+                 files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start storing one of the tables in ``SCHEMAS`` as its files land, oldest first.
 
-def tick_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,
-                files_per_batch: int = 1, available_now: bool = True):
-    """Start the tick cleaning stream, which also maintains the daily bars."""
-    stream = read_landing(spark, landing_dir, TICK_SCHEMA, files_per_batch)
-    return run_stream(stream, lambda df, _id: upsert_ticks(spark, df, state_dir), checkpoint, available_now)
+    With ``available_now`` the stream ends when it has read what is there; otherwise it looks for new files every 10 seconds.
+    Streams of different tables may run side by side.
+    """
+    landed = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    writer = landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda rows, batch: store_batch(rows, f"{state_dir}/{table}", batch))
+    return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": "10 seconds"})).start()
 
 
-def _tick_versions(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_state(spark, f"{state_dir}/ticks", TICK_STATE_SCHEMA).drop("month")
+def stored_table(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
+    """All rows that have arrived, in every version."""
+    return stored_rows(spark, f"{state_dir}/{table}", SCHEMAS[table]).drop("batch")
 
 
 def cleaned_tick_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """One usable latest version per tick.  Resolving by tick id once more
-    also covers a correction that moved a tick to another day."""
-    return tick_plans.cleaned_ticks(_tick_versions(spark, state_dir))
+    """One usable latest version per tick."""
+    return ticks.cleaned_ticks(stored_table(spark, state_dir, "ticks"))
 
 
 def quarantined_tick_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Ticks whose latest version has no usable price, with the reason."""
-    return tick_plans.quarantined_ticks(_tick_versions(spark, state_dir))
+    return ticks.quarantined_ticks(stored_table(spark, state_dir, "ticks"))
 
 
 def daily_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained daily bars."""
-    return read_state(spark, f"{state_dir}/daily").where(F.col("instrument_id").isNotNull()).select(
-        "instrument_id", "trade_date", "open", "high", "low", "close", "n_ticks", "volume")
-
-
-# ---------------------------------------------------------------------------
-# case reports
-
-
-def _distinct_reports(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["report_id"])
-
-
-def upsert_cases(spark: SparkSession, batch: DataFrame, state_dir: str) -> list:
-    """Store the batch's reports and recompute the latest report of every
-    area-day in the months they touch."""
-    rows = batch.select(*CASE_SCHEMA.fieldNames()).withColumn("month", month_start("report_date"))
-    months = upsert_partitions(spark, f"{state_dir}/case_reports", rows, "month", _distinct_reports)
-    if months:
-        reports = (read_state(spark, f"{state_dir}/case_reports", CASE_STATE_SCHEMA)
-                   .where(F.col("month").isin(months)).drop("month"))
-        merged = case_plans.latest_reports(reports).withColumn("month", month_start("report_date"))
-        replace_partitions(spark, f"{state_dir}/cases", merged, "month", months)
-    return months
-
-
-def case_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,
-                files_per_batch: int = 1, available_now: bool = True):
-    stream = read_landing(spark, landing_dir, CASE_SCHEMA, files_per_batch)
-    return run_stream(stream, lambda df, _id: upsert_cases(spark, df, state_dir), checkpoint, available_now)
+    """Daily bars per instrument."""
+    return ticks.daily_bars(ticks.cleaned_ticks(stored_table(spark, state_dir, "ticks"), ticks.BAR_COLUMNS))
 
 
 def case_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_state(spark, f"{state_dir}/cases").where(F.col("area_id").isNotNull()) \
-        .select(*case_plans.MERGED_COLUMNS)
-
-
-# ---------------------------------------------------------------------------
-# macro releases
-
-
-def _distinct_releases(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["release_id"])
-
-
-def upsert_releases(spark: SparkSession, batch: DataFrame, state_dir: str) -> list:
-    """Store the batch's releases and recompute the latest vintage of every
-    regional indicator in the months they touch."""
-    rows = batch.select(*RELEASE_SCHEMA.fieldNames())
-    months = upsert_partitions(spark, f"{state_dir}/releases", rows, "period", _distinct_releases)
-    if months:
-        releases = read_state(spark, f"{state_dir}/releases", RELEASE_SCHEMA).where(F.col("period").isin(months))
-        replace_partitions(spark, f"{state_dir}/macro", macro_plans.latest_vintages(releases), "period", months)
-    return months
-
-
-def macro_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,
-                 files_per_batch: int = 1, available_now: bool = True):
-    stream = read_landing(spark, landing_dir, RELEASE_SCHEMA, files_per_batch)
-    return run_stream(stream, lambda df, _id: upsert_releases(spark, df, state_dir), checkpoint, available_now)
+    """The latest report per area and day."""
+    return cases.latest_reports(stored_table(spark, state_dir, "case_reports"))
 
 
 def macro_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_state(spark, f"{state_dir}/macro").select(
-        *macro_plans.KEY, "value", "vintage", "released_at", "n_vintages")
-
-
-# ---------------------------------------------------------------------------
-# the panel
-
-
-_PANEL_LOCK = threading.Lock()
-
-
-def refresh_panel(spark: SparkSession, state_dir: str, areas: DataFrame, markets: DataFrame) -> None:
-    """Rebuild the panel from the maintained monthly, macro and case tables.
-
-    These are one row per instrument-month, area-indicator-month and
-    area-day, so the rebuild touches neither ticks nor daily bars; only the
-    markets' main indexes and the benchmark are read from the monthly table.
-    The panel is written partitioned by market.
-    """
-    if not all(table_exists(spark, f"{state_dir}/{name}") for name in ("monthly", "macro", "cases")):
-        return
-    with _PANEL_LOCK:
-        index_ids = [r[0] for r in markets.select("market_id").collect()] + [tick_plans.BENCHMARK_INSTRUMENT]
-        monthly = monthly_table(spark, state_dir).where(F.col("instrument_id").isin(index_ids))
-        areas_macro = macro_plans.market_changes(macro_table(spark, state_dir), areas)
-        cases = case_plans.market_month_cases(case_table(spark, state_dir), areas)
-        panel = panel_plans.assemble_panel(monthly, areas_macro, cases, markets)
-        replace_partitions(spark, f"{state_dir}/panel", panel, "market_id")
-
-
-PANEL_INPUTS = {
-    "ticks": (TICK_SCHEMA, upsert_ticks),
-    "case_reports": (CASE_SCHEMA, upsert_cases),
-    "macro_releases": (RELEASE_SCHEMA, upsert_releases),
-}
-
-
-def panel_stream(spark: SparkSession, name: str, landing_dir: str, state_dir: str, checkpoint: str,
-                 areas: DataFrame, markets: DataFrame, files_per_batch: int = 1,
-                 available_now: bool = True):
-    """Start one input stream of the panel, named as in ``PANEL_INPUTS``.
-
-    Its batches upsert their state and rebuild the panel.  The three streams
-    may run side by side: each has state tables of its own, and the panel is
-    rebuilt by one of them at a time.
-    """
-    schema, upsert = PANEL_INPUTS[name]
-
-    def run(df, _id):
-        if upsert(spark, df, state_dir):
-            refresh_panel(spark, state_dir, areas, markets)
-
-    stream = read_landing(spark, landing_dir, schema, files_per_batch)
-    return run_stream(stream, run, checkpoint, available_now)
+    """The latest vintage per area, indicator and month."""
+    return macro.latest_vintages(stored_table(spark, state_dir, "macro_releases"))
 
 
-def panel_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_state(spark, f"{state_dir}/panel").select(*panel_plans.PANEL_COLUMNS)
+def panel_table(spark: SparkSession, state_dir: str, areas: DataFrame, markets: DataFrame) -> DataFrame:
+    """The monthly panel of all markets."""
+    return panel.assemble_panel(
+        ticks.monthly_from_daily(daily_table(spark, state_dir)), macro.market_changes(macro_table(spark, state_dir), areas),
+        cases.market_month_cases(case_table(spark, state_dir), areas), markets)

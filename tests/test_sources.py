@@ -82,14 +82,29 @@ def test_incremental_ingest_is_whole_file_and_once(spark, small, tmp_path):
 
     from eventlens.sources import incremental, read_table
     from eventlens.sources import workbooks as wb
+    from eventlens.sources.batches import store_batch
     cells = read_table(spark, small, "sheet_cells")
     ids = sorted(r.file_id for r in cells.select("file_id").distinct().collect())
     first = cells.where(F.col("file_id") == ids[0])
     table = str(tmp_path / "panel")
-    incremental.ingest_new_files(spark, first, table)
-    incremental.ingest_new_files(spark, cells, table)
-    incremental.ingest_new_files(spark, cells, table)
+    for run, batch in enumerate((first, cells, cells, first)):
+        incremental.ingest_new_files(spark, batch, table, run)
+    # rows of a run that stopped before it listed its files
+    store_batch(wb.ingest(cells), f"{table}/panel", "stopped")
     got = incremental.read_panel(spark, table)
     want = wb.ingest(cells)
     assert got.count() == want.count()
-    assert len(incremental.committed_runs(spark, table)) == 3
+    handled = {r.file_id: (r.batch, r.reason) for r in incremental.handled_files(spark, table).collect()}
+    assert handled.keys() == set(ids) and handled[ids[0]] == ("0", None)
+
+
+def test_rejected_workbooks_are_handled_once(spark, tmp_path):
+    from eventlens.sources import incremental
+    # a made-up workbook with a repeated header
+    cells = spark.createDataFrame([(1, "a.xlsx", "S", 0, r, c, "s", "x", None) for r in range(2) for c in range(2)],
+                                  "file_id long, file_name string, sheet_name string, sheet_index int, row_index int, "
+                                  "col_index int, cell_type string, value string, style string")
+    for run in 0, 1:
+        incremental.ingest_new_files(spark, cells, str(tmp_path), run)
+    assert [tuple(r) for r in incremental.handled_files(spark, str(tmp_path)).collect()] == [(1, "a.xlsx", "duplicate_header", "0")]
+    assert incremental.read_panel(spark, str(tmp_path)).isEmpty()

@@ -29,9 +29,9 @@ def test_macro_merge_is_idempotent(spark, small, tmp_path):
     releases = read_table(spark, small, "macro_releases")
     table = str(tmp_path / "latest")
     first, second = releases.randomSplit([0.5, 0.5], seed=5)
-    macro.merge_releases(spark, second, table)
-    macro.merge_releases(spark, first, table)
-    again = macro.merge_releases(spark, releases, table)
+    macro.merge_releases(spark, second, table, 1)
+    macro.merge_releases(spark, first, table, 2)
+    again = macro.merge_releases(spark, releases, table, 3)
     frames_equal(again.toPandas(), macro.macro_vintage_merge(spark, small).toPandas())
 
 
@@ -39,8 +39,9 @@ def test_case_merge_by_batches(spark, small, tmp_path):
     reports = read_table(spark, small, "case_reports")
     table = str(tmp_path / "latest")
     first, second = reports.randomSplit([0.6, 0.4], seed=9)
-    cases.merge_reports(spark, first, table)
-    merged = cases.merge_reports(spark, second, table)
+    cases.merge_reports(spark, first, table, 1)
+    cases.merge_reports(spark, second, table, 2)
+    merged = cases.merge_reports(spark, reports, table, 3)
     frames_equal(merged.toPandas(), cases.case_report_merge(spark, small).toPandas())
 
 
