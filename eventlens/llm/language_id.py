@@ -119,14 +119,21 @@ def _windows(block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_network(texts: DataFrame) -> tuple[ByteNetwork, list[str]]:
-    """Train on a bounded sample of ``texts(text, lang)`` with the same number of windows of each language."""
-    texts = texts.where("text is not null and text <> '' and lang is not null")
-    counts = {r.lang: r["count"] for r in texts.groupBy("lang").count().collect()}
+    """Train on a bounded sample of ``texts(text, lang)`` with the same number of windows of each language.
+
+    Copies of a text count once, and every language has at least one text in the sample. Without any text the network
+    knows no language but ``und``.
+    """
+    ship_package(texts.sparkSession)
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    texts = texts.where("text is not null and text <> '' and lang is not null").select("lang", "text", draw.alias("draw"))
+    counts = {r.lang: r for r in texts.groupBy("lang").agg(
+        F.approx_count_distinct("draw").alias("n"), F.min("draw").alias("first")).collect()}
     languages = sorted(counts)
     if not languages:
         return ByteNetwork(1), ["und"]
-    share = F.create_map(*[F.lit(x) for k, v in counts.items() for x in (k, min(1.0, SAMPLE_PER_LANGUAGE / v))])[F.col("lang")]
-    chosen = (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)) < share
+    limits = [(lang, max(found.first, int(SAMPLE_PER_LANGUAGE / max(found.n, 1) * (1 << 30)))) for lang, found in counts.items()]
+    chosen = F.col("draw") <= F.create_map(*[F.lit(x) for pair in limits for x in pair])[F.col("lang")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +145,7 @@ def train_network(texts: DataFrame) -> tuple[ByteNetwork, list[str]]:
                 some = (within % step[row] == 0) & (within // step[row] < WINDOWS_PER_TEXT)
                 yield pa.record_batch({"lang": [langs[block.first_row + r] for r in row[some]], "window": [w.tobytes() for w in windows[some].astype(np.uint8)]})
 
-    sample = texts.where(chosen).select("lang", "text").mapInArrow(cut, "lang string, window binary").toPandas().sort_values(["lang", "window"])
+    sample = texts.where(chosen).select("lang", "text").distinct().mapInArrow(cut, "lang string, window binary").toPandas().sort_values(["lang", "window"])
     label = np.searchsorted(languages, sample["lang"])
     windows = np.frombuffer(b"".join(sample["window"]), np.uint8).reshape(-1, STEPS)
     rng, most = np.random.default_rng(3), int(np.bincount(label).max())
@@ -189,7 +196,6 @@ def held_out(doc_id: Column) -> Column:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, learnt from two thirds of them."""
-    ship_package(spark)
     docs = read_table(spark, tables_dir, "documents")
     network, languages = train_network(docs.where(~held_out(F.col("doc_id"))))
     return identify_languages(docs, network, languages).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

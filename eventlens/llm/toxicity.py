@@ -5,7 +5,8 @@ places. Every feature has a learning rate of its own, and the L1 penalty leaves
 the weights are small enough to send to every task, whatever the size of the corpus.
 
 Training runs in parallel: each part of the labelled documents trains from the common state, and the changes of all
-parts are added up for each feature. This is repeated ``PASSES`` times. The L1 penalty is held against the common
+parts are added up for each feature. A text's part, and its place there, follow from the text alone, so the weights do
+not depend on the size of the cluster. Copies of a text count once. This is repeated ``PASSES`` times. The L1 penalty is held against the common
 gradient sums, so a word that is rare in every part is learnt if all parts together have enough documents with it.
 Weights are averaged by how much each part has learnt about the feature. Added up, they would overshoot, since every
 part corrects the same errors.
@@ -60,30 +61,58 @@ def _start_squares(sums: np.ndarray) -> np.ndarray:
     return np.where(np.abs(sums) > L1, 1.0, 0.0)
 
 
+def _learn(batch: pa.RecordBatch, sums: np.ndarray, squares: np.ndarray) -> None:
+    """Update the state with each row in turn."""
+    labels = batch.column("label").to_numpy(zero_copy_only=False)
+    for block in ta.text_blocks(batch.column("text")):
+        row, place = _features(block)
+        order = np.argsort(row, kind="stable")
+        place, bounds = place[order], np.searchsorted(row[order], np.arange(len(block) + 1))
+        for k in range(len(block)):
+            at = np.unique(place[bounds[k]:bounds[k + 1]])
+            s, q = sums[at], squares[at]
+            w = _weights(s, q)
+            error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[block.first_row + k]
+            sums[at] = s + error - (np.sqrt(q + error * error) - np.sqrt(q)) / RATE * w
+            squares[at] = q + error * error
+
+
+def _changes(start: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> pa.RecordBatch:
+    """What a part has learnt about each feature that it has seen."""
+    used = np.flatnonzero(sums != start)
+    learnt = np.sqrt(squares[used]) - np.sqrt(_start_squares(start[used]))
+    return pa.record_batch({"place": used.astype(np.int32), "start": start[used], "change": sums[used] - start[used],
+                            "learnt": learnt, "weighted": learnt * _weights(sums[used], squares[used])})
+
+
 def _train(start: np.ndarray):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, squares = start.copy(), _start_squares(start)
+        current = None
         for batch in batches:
-            labels = batch.column("label").to_numpy(zero_copy_only=False)
-            for block in ta.text_blocks(batch.column("text")):
-                row, place = _features(block)
-                order = np.argsort(row, kind="stable")
-                place, bounds = place[order], np.searchsorted(row[order], np.arange(len(block) + 1))
-                for k in range(len(block)):
-                    at = np.unique(place[bounds[k]:bounds[k + 1]])
-                    s, q = sums[at], squares[at]
-                    w = _weights(s, q)
-                    error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[block.first_row + k]
-                    sums[at] = s + error - (np.sqrt(q + error * error) - np.sqrt(q)) / RATE * w
-                    squares[at] = q + error * error
-        used = np.flatnonzero(sums != start)
-        learnt = np.sqrt(squares[used]) - np.sqrt(_start_squares(start[used]))
-        columns = {"start": start[used], "change": sums[used] - start[used], "learnt": learnt,
-                   "weighted": learnt * _weights(sums[used], squares[used])}
-        yield pa.record_batch({"place": used.astype(np.int32)} | {k: v.astype(np.float32) for k, v in columns.items()})
+            parts = batch.column("part").to_numpy()
+            edges = np.concatenate(([0], np.flatnonzero(parts[1:] != parts[:-1]) + 1, [len(parts)]))
+            for first, last in zip(edges[:-1], edges[1:]):
+                if first < last and parts[first] != current:
+                    if current is not None:
+                        yield _changes(start, sums, squares)
+                    current, sums, squares = parts[first], start.copy(), _start_squares(start)
+                _learn(batch.slice(first, last - first), sums, squares)
+        if current is not None:
+            yield _changes(start, sums, squares)
     return train
 
 
+def _in_parts(texts: DataFrame, parts: int) -> DataFrame:
+    """Deal distinct texts to parts of about equal size, each in an order that looks random.
+
+    A file has a single row group, which Spark never splits. So every part reaches one task whole and in order, however
+    many tasks read the files.
+    """
+    dealt = texts.distinct().select("text", "label", F.pmod(F.xxhash64("text"), F.lit(parts)).cast("int").alias("part"))
+    order = ["part", F.xxhash64("text", F.lit("order")), "text", "label"]
+    return stage(dealt.repartition(parts, "part").sortWithinPartitions(*order), **{"parquet.block.size": 1 << 30})
+
+
 @contextmanager
 def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
     """Queries that begin in here drop their shuffle files when they end, so the passes do not pile them up."""
@@ -98,14 +127,15 @@ def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def train_weights(texts: DataFrame) -> np.ndarray:
     """Weights from ``texts(text, label)`` with labels 0 and 1. Without rows, all weights are 0."""
-    texts = texts.where("text is not null and label in (0, 1)")
+    ship_package(texts.sparkSession)
+    texts = texts.select("text", "label").where("text is not null and label in (0, 1)")
     rows = texts.count()
-    texts = stage(texts.repartition(rows // PART_ROWS + 1))
+    texts = _in_parts(texts, rows // PART_ROWS + 1)
     weights, sums = np.zeros(1 << BITS), np.zeros(1 << BITS)
     for k in range(PASSES if rows else 0):
         # at most 2**BITS rows, however many documents there are
         with _brief_shuffles(texts.sparkSession):
-            learnt = texts.mapInArrow(_train(sums), "place int, start float, change float, learnt float, weighted float").groupBy(
+            learnt = texts.mapInArrow(_train(sums), "place int, start double, change double, learnt double, weighted double").groupBy(
                 "place", "start").agg(*(F.sum(c).alias(c) for c in ("change", "learnt", "weighted"))).where(
                 (F.abs("start") > L1) | (F.abs(F.col("start") + F.col("change")) > L1)).toPandas()
         # a weight of 0 stays where the common sum is within L1; others stay where no part has learnt anything
@@ -159,7 +189,6 @@ def held_out(doc_id: Column) -> Column:
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each document, with the labels of three quarters of the labelled documents."""
-    ship_package(spark)
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     known = docs.where(~held_out(F.col("doc_id"))).join(labels.selectExpr("doc_id", "toxic as label"), "doc_id").select("text", "label")
     return score_texts(docs, train_weights(known)).select(

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from eventlens.llm import toxicity
+from eventlens.llm import language_id, toxicity
 from eventlens.llm.language_id import ByteNetwork, document_languages, identify_languages
 from eventlens.llm.toxicity import score_texts, train_weights
 
@@ -67,3 +67,33 @@ def test_held_out_languages(spark, small):
     truth = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, small).join(truth, "doc_id").where("held_out and lang_pred <> 'und'")
     assert found.where("lang = lang_pred").count() >= 0.9 * found.count()
+
+
+def test_weights_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    # made-up texts in about eight parts, one text many times
+    monkeypatch.setattr(toxicity, "PART_ROWS", 300)
+    rng = random.Random(9)
+    words = [f"w{k}" for k in range(60)]
+    rows = [(" ".join(rng.choices(words, k=30) + ["blockhead"] * (k % 3 == 0)), int(k % 3 == 0)) for k in range(1800)] + [("copy of w1", 0)] * 600
+    texts = spark.createDataFrame(rows, "text string, label int")
+    key, found = "spark.sql.files.minPartitionNum", []
+    try:
+        for tasks in 1, 4, 64:
+            spark.conf.set(key, tasks)
+            found.append(train_weights(texts.repartition(tasks)))
+    finally:
+        spark.conf.unset(key)
+    assert np.count_nonzero(found[0]) > 3
+    for other in found[1:]:
+        np.testing.assert_allclose(other, found[0], rtol=1e-9, atol=1e-12)
+
+
+def test_languages_of_copies_are_learnt_from_a_bounded_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_STEPS", 5)
+    seen = []
+    monkeypatch.setattr(ByteNetwork, "fit", lambda network, windows, label: seen.append(windows.shape[1]))
+    rows = [("the same text in every row", "en")] * 3000 + [("un texte", "fr")]
+    _, languages = language_id.train_network(spark.createDataFrame(rows, "text string, lang string"))
+    assert languages == ["en", "fr"] and seen == [2]
+    network, languages = language_id.train_network(spark.createDataFrame(rows, "text string, lang string").limit(0))
+    assert languages == ["und"]
