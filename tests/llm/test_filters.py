@@ -1,9 +1,15 @@
 import datetime
+import random
+import time
+from hashlib import sha256
 from math import comb
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from eventlens.llm.decontaminate import leak_report, remove_leaks
+from eventlens.llm import text_arrays as ta
+from eventlens.llm.decontaminate import ItemSuffixes, leak_report, remove_leaks
 from eventlens.llm.license_scan import Automaton, find_licenses
 from eventlens.llm.packing import best_fit, pack_documents
 from eventlens.llm.quality_rules import choose_cutoffs, judge, keep_good
@@ -136,3 +142,46 @@ def test_captures_are_judged_as_of_their_day(spark):
         "host int, url string, fetched_on date")
     found = {r.capture.host: r.blocked for r in filter_captures(captures, entries).collect()}
     assert found == {1: False, 2: True, 3: True, 4: False, 5: False, 6: False, 7: False}
+
+
+def test_leaks_equal_a_plain_search(spark):
+    # made-up words, few enough that windows repeat within and across items
+    rng = random.Random(4)
+    text = lambda n: " ".join(rng.choices("ab", k=n))
+    items = [text(n) for n in (3, 5, 12, 12, 30, 40, 1)] + ["c " * 30, "a b", "a b"]
+    docs = [text(n) for n in (0, 1, 2, 9, 40, 200)] + ["c " * 50, "x c c c", " ".join([*"xy", items[4], *"yx", items[5]])]
+    expected = {}
+    for k, doc in enumerate(docs):
+        words, hit, found, longest = doc.split(), set(), set(), (0, 0)
+        for at in range(len(words)):
+            best, window_here = 0, False
+            for name, item in enumerate(items):
+                item = item.split()
+                size = min(10, len(item))
+                for start in range(len(item)):
+                    n = 0
+                    while at + n < len(words) and start + n < len(item) and words[at + n] == item[start + n]:
+                        n += 1
+                    best = max(best, n)
+                    if n >= size:
+                        hit |= set(range(at, at + n))
+                        found.add(str(name))
+                        window_here = True
+            if window_here:
+                longest = max(longest, (best, -at))
+        expected[k] = (len(words), len(hit), len(found), sha256(",".join(sorted(found)).encode()).hexdigest(), *(
+            (longest[0], -longest[1]) if found else (None, None)))
+    rows = leak_report(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                       spark.createDataFrame(list(enumerate(items)), "item_id int, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.longest_match, r.longest_match_at) for r in rows} == expected
+
+
+def test_repeated_words_take_no_quadratic_time():
+    items = ItemSuffixes(pa.array(["0 " * 1000, "0 " * 990 + "1"]), 10)
+    words = np.repeat(items.words[:1], 20_000)
+    hasher, row_ends = ta.RunHasher(words), np.full(20_000, 20_000)
+    began = time.monotonic()
+    place, window = items.places(words, hasher, row_ends)
+    longest = items.longest(np.unique(place), words, hasher, row_ends)
+    assert time.monotonic() - began < 1
+    assert len(place) == 19_991 and longest.max() == 1000 and longest[-1] == 10
