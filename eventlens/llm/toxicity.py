@@ -81,8 +81,9 @@ def _changes(start: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> pa.Rec
     """What a part has learnt about each feature that it has seen."""
     used = np.flatnonzero(sums != start)
     learnt = np.sqrt(squares[used]) - np.sqrt(_start_squares(start[used]))
-    return pa.record_batch({"place": used.astype(np.int32), "start": start[used], "change": sums[used] - start[used],
-                            "learnt": learnt, "weighted": learnt * _weights(sums[used], squares[used])})
+    columns = {"start": start[used], "change": sums[used] - start[used], "learnt": learnt,
+               "weighted": learnt * _weights(sums[used], squares[used])}
+    return pa.record_batch({"place": used.astype(np.int32)} | {k: v.astype(np.float32) for k, v in columns.items()})
 
 
 def _train(start: np.ndarray):
@@ -102,15 +103,23 @@ def _train(start: np.ndarray):
     return train
 
 
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row once per batch, so that a text with very many copies is not sent on in all of them."""
+    for batch in batches:
+        yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
 def _in_parts(texts: DataFrame, parts: int) -> DataFrame:
     """Deal distinct texts to parts of about equal size, each in an order that looks random.
 
     A file has a single row group, which Spark never splits. So every part reaches one task whole and in order, however
     many tasks read the files.
     """
-    dealt = texts.distinct().select("text", "label", F.pmod(F.xxhash64("text"), F.lit(parts)).cast("int").alias("part"))
+    part = F.pmod(F.xxhash64("text"), F.lit(parts)).cast("int").alias("part")
+    dealt = texts.select("text", "label", part)
+    dealt = dealt.mapInArrow(_distinct, dealt.schema).repartition(parts, "part").dropDuplicates(["part", "text", "label"])
     order = ["part", F.xxhash64("text", F.lit("order")), "text", "label"]
-    return stage(dealt.repartition(parts, "part").sortWithinPartitions(*order), **{"parquet.block.size": 1 << 30})
+    return stage(dealt.sortWithinPartitions(*order), **{"parquet.block.size": 1 << 30})
 
 
 @contextmanager
@@ -130,12 +139,13 @@ def train_weights(texts: DataFrame) -> np.ndarray:
     ship_package(texts.sparkSession)
     texts = texts.select("text", "label").where("text is not null and label in (0, 1)")
     rows = texts.count()
-    texts = _in_parts(texts, rows // PART_ROWS + 1)
+    with _brief_shuffles(texts.sparkSession):
+        texts = _in_parts(texts, rows // PART_ROWS + 1)
     weights, sums = np.zeros(1 << BITS), np.zeros(1 << BITS)
     for k in range(PASSES if rows else 0):
         # at most 2**BITS rows, however many documents there are
         with _brief_shuffles(texts.sparkSession):
-            learnt = texts.mapInArrow(_train(sums), "place int, start double, change double, learnt double, weighted double").groupBy(
+            learnt = texts.mapInArrow(_train(sums), "place int, start float, change float, learnt float, weighted float").groupBy(
                 "place", "start").agg(*(F.sum(c).alias(c) for c in ("change", "learnt", "weighted"))).where(
                 (F.abs("start") > L1) | (F.abs(F.col("start") + F.col("change")) > L1)).toPandas()
         # a weight of 0 stays where the common sum is within L1; others stay where no part has learnt anything
