@@ -6,7 +6,8 @@
    all its places hold less than the next rank.
 2. Documents with equal shingle sets form one class; the smallest id stands for it.
 3. Signatures are cut into ``BANDS`` bands. Two sets that share 3/4 of their shingles agree in some band with
-   probability 0.99999.
+   probability 0.99999. Signatures of few shingles are less reliable, so sets of up to ``SHORT`` also get buckets by
+   their own shingles: in any common order, similar sets share one of the first quarter.
 4. In each bucket of equal bands, the first member is compared with all others on full shingle sets. This
    settles nearly all groups of copies.
 5. Members of a bucket that are still apart mostly share a frequent passage and little else. They are dealt into
@@ -37,6 +38,8 @@ PERCENT = 75
 SLOTS = 211
 BAND_ROWS = 5
 BANDS = SLOTS // BAND_ROWS
+#: Sets of up to this many shingles are also found by the shingles themselves, without a chance of a miss.
+SHORT = 16
 
 
 def shingle_sets(block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +82,13 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return winner.reshape(n, SLOTS)
 
 
+def _first_quarter(bounds: np.ndarray) -> np.ndarray:
+    """Marks those shingles of short sets of which similar sets share at least one. Each set is sorted by hash."""
+    n = np.diff(bounds)
+    length = np.where(n <= SHORT, n + 1 + -PERCENT * n // 100, 0)
+    return np.arange(bounds[-1]) < np.repeat(bounds[:-1] + length, n)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in ta.text_blocks(batch.column("text"), ta.BLOCK_BYTES // 2):
@@ -86,11 +96,15 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hasher = ta.RunHasher(signatures(shingles, bounds).ravel())
             begins = (np.arange(len(block))[:, None] * SLOTS + np.arange(BANDS) * BAND_ROWS).ravel()
             bands = hasher(begins, begins + BAND_ROWS) + np.tile(np.arange(BANDS, dtype=np.uint64), len(block))
+            row, first = np.repeat(np.arange(len(block)), np.diff(bounds)), _first_quarter(bounds)
+            rows = np.concatenate((np.repeat(np.arange(len(block)), BANDS), row[first]))
+            buckets = np.concatenate((bands, shingles[first]))[np.argsort(rows, kind="stable")]
+            ends = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=len(block)))))
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(x)))[bounds] for x in (shingles, ta.mixed(~shingles))]
             yield pa.record_batch({
                 "id": batch.column("id")[block.first_row:block.first_row + len(block)], "n": np.diff(bounds),
                 "sum1": ta.signed(np.diff(sums[0])), "sum2": ta.signed(np.diff(sums[1])),
-                "bands": pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1) * BANDS, pa.int32()), ta.signed(bands))})
+                "buckets": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ta.signed(buckets))})
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,12 +200,12 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sketches = stage(docs.mapInArrow(_sketch, "id long, n long, sum1 long, sum2 long, bands array<long>"))
+    sketches = stage(docs.mapInArrow(_sketch, "id long, n long, sum1 long, sum2 long, buckets array<long>"))
     same = ["n", "sum1", "sum2"]
     classes = sketches.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("class"))
     bands = (
         sketches.dropDuplicates(["id"]).join(classes, same).where("id = class")
-        .select("id", "n", F.explode("bands").alias("bucket")))
+        .select("id", "n", F.explode("buckets").alias("bucket")))
     shared = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").drop("members")
     links = _links(stage(bands.join(shared, "bucket")), docs.where("id is not null").dropDuplicates(["id"]))
     roots = connected_components(links).withColumnRenamed("id", "class")

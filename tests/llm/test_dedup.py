@@ -100,3 +100,11 @@ def test_one_document_of_each_group_stays(docs):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in group_near_duplicates(docs).where("kept").collect()}
     assert keep_one_of_each(docs.limit(0)).isEmpty()
+
+
+def test_no_link_between_short_texts_is_missed(spark):
+    rng = random.Random(8)
+    pairs = [" ".join(str(rng.randrange(10**9)) for _ in range(8)) for _ in range(15_000)]
+    rows = [(2 * k + j, text if j else text.rsplit(" ", 1)[0]) for k, text in enumerate(pairs) for j in (0, 1)]
+    groups = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert groups.where("component_id <> doc_id - doc_id % 2").isEmpty() and groups.count() == len(rows)
