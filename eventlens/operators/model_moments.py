@@ -71,6 +71,14 @@ class Moments:
         solved = _solve(self.record(tolerance), FitSpec("_y", tuple(_names(len(self.mean) - 1)[1:]), ()))
         return solved.rank, self._residual(solved.gamma_p, solved.rank)
 
+    def forecast(self, features: Sequence[float]) -> tuple[float, float, float, int]:
+        """For a new row: the fitted value, its variance in units of the residuals', their sum of squares and degrees of freedom."""
+        solved = _solve(self.record(0.0), FitSpec("_y", tuple(_names(len(self.mean) - 1)[1:]), ()))
+        row = np.array([1.0, *features])
+        apart = (solved.proj @ solved.P).T @ row
+        spread = apart[0] ** 2 / self.n + apart[1:] @ solved.ginv @ apart[1:]
+        return float(row @ solved.beta), float(spread), self._residual(solved.gamma_p, solved.rank), self.n - solved.rank
+
     def _residual(self, slopes: np.ndarray, rank: int) -> float:
         """What is left of the target's scatter. Sums within rounding of 0 are 0."""
         total = self.scatter[0, 0]

@@ -6,6 +6,8 @@ tasks.
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.least_squares import INTERCEPT
 from eventlens.operators.model_moments import Moments
-from eventlens.plans.workbook_models import BASELINE, EVENT_ROBUST, design_features, sample_rows, split_by_file
+from eventlens.plans.workbook_models import BASELINE, EVENT_ROBUST, INTENSITY_ROBUST, design_features, sample_rows, split_by_file
 from eventlens.session import ship_package
 from eventlens.sources import read_table
 from eventlens.sources import workbooks as wb
@@ -97,3 +99,51 @@ def bootstrap_intervals(spark: SparkSession, tables_dir: str, resamples: int = R
 
     return rows.groupBy("file_id").applyInPandas(
         resample, "file_id long, position int, term string, coef double, ci_low double, ci_high double")
+
+
+def best_subsets(rows: np.ndarray, names: list[str]) -> list[tuple]:
+    """For each number of features, the subset that leaves least of the target, which is the first column of ``rows``.
+
+    Returns (size, features, n, r2, aic, bic, best). All subsets follow from one set of moments. Of equal subsets the one with
+    the earlier features counts, and ``best`` marks the lowest BIC. A perfect fit has none and counts as the lowest.
+    """
+    sums, n = Moments.of_rows(rows), len(rows)
+    total, found = sums.scatter[0, 0], []
+    for size in range(len(names) + 1):
+        fits = [(*sums.subset(at).fit(), at) for at in combinations(range(1, len(names) + 1), size)]
+        least = min(left for _, left, _ in fits)
+        rank, left, at = next(f for f in fits if f[1] <= least * (1 + 1e-9))
+        aic = bic = None
+        if left >= 1e-12 * total:
+            log_likelihood = -n / 2 * (math.log(2 * math.pi * left / n) + 1)
+            aic, bic = 2 * rank - 2 * log_likelihood, rank * math.log(n) - 2 * log_likelihood
+        else:
+            left = 0.0
+        found.append((size, [names[k - 1] for k in at], n, 1 - left / total, aic, bic))
+    low = min(-math.inf if f[5] is None else f[5] for f in found)
+    best = next(f[0] for f in found if (-math.inf if f[5] is None else f[5]) <= low + 1e-9)
+    return [(*f, f[0] == best) for f in found]
+
+
+def feature_subset_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event workbook, the best of all combinations of the analyses' features, for each number of features.
+
+    Workbooks with a missing value, a constant target, or no more months than terms are left out.
+    """
+    ship_package(spark)
+    (names, columns), (event_names, event_columns) = design_features(INTENSITY_ROBUST), design_features(EVENT_ROBUST)
+    base = len(event_names) - 1
+    names, columns = [*event_names, *names[base:]], [*event_columns, *columns[base:]]
+    rows = sample_rows(read_table(spark, tables_dir, "sheet_cells"), INTENSITY_ROBUST)
+    rows = rows.select("file_id", F.array(*(F.col(c).cast("double") for c in [INTENSITY_ROBUST.target, *columns])).alias("row"))
+    fields = ["size", "features", "n", "r2", "aic", "bic", "best"]
+
+    def search(key: tuple, months: pd.DataFrame) -> pd.DataFrame:
+        values = np.stack(months["row"].to_numpy()).astype(float)
+        usable = len(values) > len(names) + 1 and np.isfinite(values).all() and np.ptp(values[:, 0]) > 0
+        found = pd.DataFrame(best_subsets(values, names) if usable else [], columns=fields)
+        found.insert(0, "file_id", key[0])
+        return found
+
+    return rows.groupBy("file_id").applyInPandas(
+        search, "file_id long, size int, features array<string>, n long, r2 double, aic double, bic double, best boolean")
