@@ -26,13 +26,14 @@ SCHEMAS = {
 
 
 def store_stream(spark: SparkSession, table: str, landing_dir: str, state_dir: str, checkpoint: str,
-                 files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                 batch_bytes: int = 10 << 30, available_now: bool = True) -> StreamingQuery:
     """Start storing one of the tables in ``SCHEMAS`` as its files land, oldest first.
 
+    A batch takes all files that have landed, up to ``batch_bytes`` in all, so that a backlog keeps the whole cluster busy.
     With ``available_now`` the stream ends when it has read what is there; otherwise it looks for new files every 10 seconds.
     Streams of different tables may run side by side.
     """
-    landed = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    landed = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(landing_dir)
     writer = landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda rows, batch: store_batch(rows, f"{state_dir}/{table}", batch))
     return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": "10 seconds"})).start()

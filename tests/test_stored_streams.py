@@ -3,7 +3,7 @@
 from conftest import frames_equal
 from eventlens.plans import panel, ticks
 from eventlens.sources import read_table
-from eventlens.sources.batches import store_batch
+from eventlens.sources.batches import store_batch, stored_rows
 from eventlens.streaming import jobs
 
 
@@ -43,3 +43,11 @@ def test_panel_follows_from_stored_tables(spark, odd, tmp_path):
         store_batch(read_table(spark, odd, table), f"{tmp_path}/{table}", 0)
     found = jobs.panel_table(spark, str(tmp_path), read_table(spark, odd, "areas"), read_table(spark, odd, "markets"))
     frames_equal(found.toPandas(), panel.monthly_panel(spark, odd).toPandas())
+
+
+def test_files_that_landed_together_are_one_batch(spark, small, tmp_path):
+    reports = read_table(spark, small, "case_reports")
+    reports.repartition(5).write.parquet(f"{tmp_path}/landing/part=0")
+    jobs.store_stream(spark, "case_reports", f"{tmp_path}/landing", f"{tmp_path}/state", f"{tmp_path}/log").awaitTermination()
+    stored = stored_rows(spark, f"{tmp_path}/state/case_reports", jobs.SCHEMAS["case_reports"])
+    assert [tuple(r) for r in stored.groupBy("batch").count().collect()] == [("0", reports.count())]
