@@ -97,3 +97,16 @@ def test_languages_of_copies_are_learnt_from_a_bounded_sample(spark, monkeypatch
     assert languages == ["en", "fr"] and seen == [2]
     network, languages = language_id.train_network(spark.createDataFrame(rows, "text string, lang string").limit(0))
     assert languages == ["und"]
+
+
+def test_unlabelled_texts_are_dropped_before_the_join_shuffles(spark, tmp_path, monkeypatch, capsys):
+    spark.sql("select id as doc_id, 'a tree' as text from range(20)").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.sql("select id as doc_id, 0 as toxic from range(5)").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(toxicity, "train_weights", lambda texts: texts.where("label in (0, 1)").explain() or np.zeros(1 << toxicity.BITS))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert toxicity.document_toxicity(spark, str(tmp_path)).count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "might_contain" in capsys.readouterr().out
