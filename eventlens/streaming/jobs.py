@@ -12,6 +12,7 @@ be written out on a schedule of its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.plans import cases, macro, panel, ticks
@@ -70,7 +71,13 @@ def macro_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def panel_table(spark: SparkSession, state_dir: str, areas: DataFrame, markets: DataFrame) -> DataFrame:
-    """The monthly panel of all markets."""
+    """The monthly panel of all markets.
+
+    Its returns are those of the markets' indexes and the benchmark, so ticks of other instruments are left out before the
+    daily bars. This comes after the cleaning, as a correction can move a tick to another instrument.
+    """
+    indexes = markets.select(F.col("market_id").alias("instrument_id")).union(spark.range(1).select(F.lit(ticks.BENCHMARK_INSTRUMENT)))
+    clean = ticks.cleaned_ticks(stored_table(spark, state_dir, "ticks"), ticks.BAR_COLUMNS)
     return panel.assemble_panel(
-        ticks.monthly_from_daily(daily_table(spark, state_dir)), macro.market_changes(macro_table(spark, state_dir), areas),
+        ticks.monthly_from_daily(ticks.daily_bars(clean.join(indexes, "instrument_id", "left_semi"))), macro.market_changes(macro_table(spark, state_dir), areas),
         cases.market_month_cases(case_table(spark, state_dir), areas), markets)

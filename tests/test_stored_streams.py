@@ -51,3 +51,16 @@ def test_files_that_landed_together_are_one_batch(spark, small, tmp_path):
     jobs.store_stream(spark, "case_reports", f"{tmp_path}/landing", f"{tmp_path}/state", f"{tmp_path}/log").awaitTermination()
     stored = stored_rows(spark, f"{tmp_path}/state/case_reports", jobs.SCHEMAS["case_reports"])
     assert [tuple(r) for r in stored.groupBy("batch").count().collect()] == [("0", reports.count())]
+
+
+def test_the_panel_needs_bars_of_indexes_only(spark, tmp_path, monkeypatch):
+    # made-up ticks: an index, the benchmark, a share, and one tick that a correction moves from the share to the index
+    rows = [(1, 1, 1), (2, 41, 1), (3, 10001, 1), (4, 10001, 1), (4, 1, 2)]
+    values = ", ".join(f"({tick}L, {instrument}L, timestamp_ntz'2020-01-31 10:00:00', 5D, 1L, 'x', timestamp_ntz'2020-02-0{day} 10:00:00')"
+                       for tick, instrument, day in rows)
+    store_batch(spark.sql(f"select * from values {values} as t(tick_id, instrument_id, ts, price, size, venue, received_at)"),
+                f"{tmp_path}/ticks", 0)
+    daily_bars, read = ticks.daily_bars, []
+    monkeypatch.setattr(ticks, "daily_bars", lambda clean: read.append(clean) or daily_bars(clean))
+    jobs.panel_table(spark, str(tmp_path), spark.sql("select 1L as area_id, 1L as market_id"), spark.sql("select 1L as market_id"))
+    assert sorted((t.tick_id, t.instrument_id) for t in read[0].collect()) == [(1, 1), (2, 41), (4, 1)]
