@@ -64,3 +64,15 @@ def test_the_panel_needs_bars_of_indexes_only(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ticks, "daily_bars", lambda clean: read.append(clean) or daily_bars(clean))
     jobs.panel_table(spark, str(tmp_path), spark.sql("select 1L as area_id, 1L as market_id"), spark.sql("select 1L as market_id"))
     assert sorted((t.tick_id, t.instrument_id) for t in read[0].collect()) == [(1, 1), (2, 41), (4, 1)]
+
+
+def test_daily_bars_sort_by_one_number_and_keep_instruments_apart(spark):
+    # made-up ticks: the ids of the two instruments differ only in bits that the sorted number has no room for
+    clean = spark.sql(f"""select * from values (1L, 7L, timestamp_ntz'1969-12-31 10:00:00', 5D, 1L), (2L, 7L, timestamp_ntz'1969-12-31 10:00:00', 6D, 2L),
+        (3L, {7 + (1 << 50)}L, timestamp_ntz'1969-12-31 11:00:00', 9D, null) as t(tick_id, instrument_id, ts, price, size)""")
+    bars = ticks.daily_bars(clean)
+    assert sorted((b.instrument_id, b.open, b.close, b.n_ticks, b.volume) for b in bars.collect()) == [
+        (7, 5.0, 6.0, 2, 3), (7 + (1 << 50), 9.0, 9.0, 1, None)]
+    plan = ticks.daily_bars(clean.repartition(2))._jdf.queryExecution().sparkPlan().toString()
+    groupings = [line for line in plan.splitlines() if "SortAggregate(" in line]
+    assert groupings and all("key=[_groupingexpression" in line or "key=[instrument_day" in line for line in groupings), plan
